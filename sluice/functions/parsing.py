@@ -1,16 +1,16 @@
-"""Strict, JVM-side parsers for raw feed values.
-
-Each parser takes a raw column and returns ``(value, invalid)``: the typed value
-(null when the raw value is empty or invalid) and a boolean column that is true
-when a non-empty raw value could not be parsed.  Everything is built from
-built-in expressions, so validation stays inside whole-stage code generation.
+"""Strict, JVM-side parsers for raw feed values, written as Spark SQL expressions.
+
+Each parser takes the SQL name of a raw column (and of its stripped text, for
+string columns) and returns ``(value, invalid)`` as SQL expression text: the
+typed value (null when the raw value is empty or invalid) and a boolean that
+is true when a non-empty raw value could not be parsed.  Whole validation
+stages are then applied with a single ``selectExpr`` call, so plans are built
+in one round trip and evaluated inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, DateType, TimestampType
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegralType, StringType, TimestampType
 
 # Every Unicode white-space character (str.isspace): tab, line feed, vertical tab,
 # form feed, carriage return, the four information separators, space, next line,
@@ -33,118 +33,123 @@ _CLOCK = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,6})?)?"
 INSTANT_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]{_CLOCK}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$"
 # Site-local date-times: no zone designator; a bare date means midnight.
 LOCAL_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]{_CLOCK})?$"
+# A clock without seconds, which gains ':00' before casting.
+_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-].*)?$"
 
 WIDE_DECIMAL = "decimal(38,12)"
 BIGINT_MIN = -(2**63)
 BIGINT_MAX = 2**63 - 1
 
 
-def strip_text(c: Column) -> Column:
+def lit(text: str) -> str:
+    """A Spark SQL string literal; every character outside printable ASCII is escaped."""
+    out = []
+    for ch in text:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif 32 <= ord(ch) < 127:
+            out.append(ch)
+        else:
+            out.append("\\u%04x" % ord(ch))
+    return "'" + "".join(out) + "'"
+
+
+def name(column: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def strip_text(c: str) -> str:
     """Strip Unicode white space; blank becomes null."""
-    stripped = F.btrim(c.cast("string"), F.lit(WHITESPACE))
-    return F.when(stripped != "", stripped)
+    return f"nullif(btrim(cast({c} as string), {lit(WHITESPACE)}), '')"
 
 
-def is_empty(c: Column, dtype: DataType) -> Column:
+def is_empty(c: str, dtype: DataType) -> str:
     """Null, blank text or a float NaN."""
     if isinstance(dtype, StringType):
-        return c.isNull() | strip_text(c).isNull()
+        return f"({strip_text(c)} is null)"
     if isinstance(dtype, (DoubleType, FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        return f"({c} is null or isnan({c}))"
+    return f"({c} is null)"
 
 
-def _finite(c: Column) -> Column:
-    return ~(F.isnan(c) | (F.abs(c) == float("inf")))
+def _finite(c: str) -> str:
+    return f"(not isnan({c}) and abs({c}) != double('inf'))"
 
 
-def parse_wide_number(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
-    """A finite number as ``decimal(38,12)``; invalid for any other non-empty value.
+def _result(empty: str, value: str) -> tuple[str, str]:
+    v = f"(case when not {empty} then {value} end)"
+    return v, f"(not {empty} and {v} is null)"
 
-    ``stripped`` is the already stripped text of a string column, when known.
-    """
+
+def parse_number(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
+    """A finite number as ``decimal(38,12)``; invalid for any other non-empty value."""
     if isinstance(dtype, StringType):
-        text = strip_text(c) if stripped is None else stripped
-        empty = text.isNull()
-        value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(WIDE_DECIMAL))
-    elif isinstance(dtype, (DoubleType, FloatType)):
-        empty = is_empty(c, dtype)
-        value = F.when(_finite(c), c.try_cast(WIDE_DECIMAL))
-    else:
-        empty = c.isNull()
-        value = c.try_cast(WIDE_DECIMAL)
-    value = F.when(~empty, value)
-    return value, ~empty & value.isNull()
-
-
-def parse_bigint(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
+        text = stripped or strip_text(c)
+        value = f"(case when {text} rlike {lit(DECIMAL_TEXT)} then try_cast({text} as {WIDE_DECIMAL}) end)"
+        return _result(f"({text} is null)", value)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return _result(is_empty(c, dtype), f"(case when {_finite(c)} then try_cast({c} as {WIDE_DECIMAL}) end)")
+    return _result(f"({c} is null)", f"try_cast({c} as {WIDE_DECIMAL})")
+
+
+def parse_bigint(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
     """An integral value within signed 64 bits; '2.0' is 2."""
     if isinstance(dtype, IntegralType):
-        return c.cast("bigint"), F.lit(False)
-    wide, invalid = parse_wide_number(c, dtype, stripped)
-    integral = (wide == wide.cast("decimal(38,0)")) & wide.between(BIGINT_MIN, BIGINT_MAX)
-    value = F.when(integral, wide.cast("decimal(38,0)").cast("bigint"))
-    return value, invalid | (wide.isNotNull() & ~integral)
+        return f"cast({c} as bigint)", "false"
+    wide, invalid = parse_number(c, dtype, stripped)
+    integral = f"({wide} = cast({wide} as decimal(38,0)) and {wide} between {BIGINT_MIN} and {BIGINT_MAX})"
+    value = f"(case when {integral} then cast(cast({wide} as decimal(38,0)) as bigint) end)"
+    return value, f"({invalid} or ({wide} is not null and not {integral}))"
 
 
-def parse_date(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
-    """An ISO calendar date (``yyyy-mm-dd`` or ``yyyymmdd``)."""
+def parse_date(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
+    """An ISO calendar date (``yyyy-mm-dd`` or ``yyyymmdd``); the raw text is not trimmed."""
     if isinstance(dtype, DateType):
-        return c, F.lit(False)
-    empty = _empty(c, dtype, stripped)
-    text = c.cast("string")
-    compact = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+        return c, "false"
+    text = f"cast({c} as string)"
+    compact = f"concat_ws('-', substring({text}, 1, 4), substring({text}, 5, 2), substring({text}, 7, 2))"
     value = (
-        F.when(text.rlike(ISO_DATE), text.try_cast("date"))
-        .when(text.rlike(COMPACT_DATE), compact.try_cast("date"))
+        f"(case when {text} rlike {lit(ISO_DATE)} then try_cast({text} as date) "
+        f"when {text} rlike {lit(COMPACT_DATE)} then try_cast({compact} as date) end)"
     )
-    value = F.when(~empty, value)
-    return value, ~empty & value.isNull()
+    return _result(_empty(c, dtype, stripped), value)
 
 
-def _with_seconds(text: Column) -> Column:
-    # 'yyyy-mm-ddThh:mm' followed by a zone or the end gains ':00'.
-    return F.regexp_replace(
-        F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-].*)?$", "$1:00$2"),
-        ",",
-        ".",
-    )
+def _with_seconds(text: str) -> str:
+    return f"replace(regexp_replace({text}, {lit(_NO_SECONDS)}, '$1:00$2'), ',', '.')"
 
 
-def parse_instant(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
-    """An instant from text that states ``Z`` or an offset."""
+def parse_instant(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
+    """An instant from text that states ``Z`` or an offset; the raw text is not trimmed."""
     if isinstance(dtype, TimestampType):
-        return c, F.lit(False)
-    empty = _empty(c, dtype, stripped)
-    text = c.cast("string")
-    value = F.when(text.rlike(INSTANT_TEXT), _with_seconds(text).try_cast("timestamp"))
-    value = F.when(~empty, value)
-    return value, ~empty & value.isNull()
+        return c, "false"
+    text = f"cast({c} as string)"
+    value = f"(case when {text} rlike {lit(INSTANT_TEXT)} then try_cast({_with_seconds(text)} as timestamp) end)"
+    return _result(_empty(c, dtype, stripped), value)
 
 
-def parse_local(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
+def parse_local(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
     """A site-local wall-clock time from text without a zone designator."""
-    empty = _empty(c, dtype, stripped)
-    text = c.cast("string")
-    value = F.when(text.rlike(LOCAL_TEXT), _with_seconds(text).try_cast("timestamp_ntz"))
-    value = F.when(~empty, value)
-    return value, ~empty & value.isNull()
+    text = f"cast({c} as string)"
+    value = f"(case when {text} rlike {lit(LOCAL_TEXT)} then try_cast({_with_seconds(text)} as timestamp_ntz) end)"
+    return _result(_empty(c, dtype, stripped), value)
 
 
-def parse_text(c: Column, dtype: DataType, stripped: Column | None = None) -> tuple[Column, Column]:
-    return (strip_text(c) if stripped is None else stripped), F.lit(False)
+def parse_text(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
+    return (stripped or strip_text(c)), "false"
 
 
-def _empty(c: Column, dtype: DataType, stripped: Column | None) -> Column:
+def _empty(c: str, dtype: DataType, stripped: str | None) -> str:
     if stripped is not None and isinstance(dtype, StringType):
-        return stripped.isNull()
+        return f"({stripped} is null)"
     return is_empty(c, dtype)
 
 
 PARSERS = {
     "text": parse_text,
     "bigint": parse_bigint,
-    "numeric": parse_wide_number,
+    "numeric": parse_number,
     "date": parse_date,
     "instant": parse_instant,
     "local": parse_local,

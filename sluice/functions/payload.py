@@ -1,4 +1,4 @@
-"""Payload serialisation and fingerprints of raw source rows.
+"""Payload serialisation and fingerprints of raw source rows, as Spark SQL text.
 
 A payload is a row's raw values in its own file's columns.  Two payloads are
 equal only when the column sets and all values are equal, so the fingerprint
@@ -11,51 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from sluice.functions.parsing import lit, name
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "dateFormat": "yyyy-MM-dd",
-}
+# to_json options: keep nulls, and keep microseconds in timestamps.
+JSON_OPTIONS = (
+    "map('ignoreNullFields', 'false', "
+    "'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX', "
+    "'timestampNTZFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS', "
+    "'dateFormat', 'yyyy-MM-dd')"
+)
 
 
-def payload_hash(raw_columns: Sequence[str], file_columns: Column) -> Column:
-    """SHA-256 over the file's column set and the row's raw values."""
-    values = F.to_json(F.struct(*[F.col(c) for c in sorted(raw_columns)]), JSON_OPTIONS)
-    return F.sha2(F.concat_ws("\u0001", F.array_join(F.array_sort(file_columns), ","), values), 256)
+def payload_hash(raw_columns: Sequence[str], file_columns: str) -> str:
+    """SHA-256 over the file's sorted column set and the row's raw values."""
+    values = "to_json(named_struct(" + ", ".join(f"{lit(c)}, {name(c)}" for c in sorted(raw_columns)) + f"), {JSON_OPTIONS})"
+    return f"sha2(concat_ws('\\u0001', array_join(array_sort({file_columns}), ','), {values}), 256)"
 
 
-def _strip_braces(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\{|\}$", "")
-
-
-def payload_json(raw_columns: Sequence[str], file_columns: Column, names: Sequence[str] | None = None) -> Column:
+def payload_json(raw_columns: Sequence[str], file_columns: str, keys: Sequence[str] | None = None) -> str:
     """The raw row as a JSON object whose keys are exactly the file's columns.
 
-    ``raw_columns`` are the DataFrame columns holding the raw values and
-    ``names`` their source names (the same by default).  Non-finite floats are
-    written as strings and nulls as JSON null.  A column listed for the file
-    but absent from the landed table is written as null.
+    ``raw_columns`` are the columns holding the raw values and ``keys`` their
+    source names (the same by default).  Non-finite floats are written as
+    strings and nulls as JSON null.  A column listed for the file but absent
+    from the landed table is written as null.
     """
-    keys = list(names) if names is not None else list(raw_columns)
+    keys = list(keys) if keys is not None else list(raw_columns)
     pairs = sorted(zip(keys, raw_columns))
     members = [
-        F.when(
-            F.array_contains(file_columns, key),
-            _strip_braces(F.to_json(F.struct(F.col(col).alias(key)), JSON_OPTIONS)),
-        )
-        for key, col in pairs
+        f"case when array_contains({file_columns}, {lit(k)}) then "
+        f"regexp_replace(to_json(named_struct({lit(k)}, {name(c)}), {JSON_OPTIONS}), '^\\\\{{|\\\\}}$', '') end"
+        for k, c in pairs
     ]
-    known_array = F.array(*[F.lit(k) for k, _ in pairs])
-    unknown = F.array_join(
-        F.transform(
-            F.array_except(file_columns, known_array),
-            lambda x: F.concat(F.lit('"'), x, F.lit('":null')),
-        ),
-        ",",
-    )
-    body = F.concat_ws(",", *members, F.when(unknown != "", unknown))
-    return F.concat(F.lit("{"), body, F.lit("}"))
+    known = "array(" + ", ".join(lit(k) for k, _ in pairs) + ")"
+    unknown = f"array_join(transform(array_except({file_columns}, {known}), x -> concat('\"', x, '\":null')), ',')"
+    return f"concat('{{', concat_ws(',', {', '.join(members)}, nullif({unknown}, '')), '}}')"

@@ -76,7 +76,7 @@ def point_in_time_join(
     matches at most one version because versions of a key never overlap.
     Adds ``<prefix><attribute>`` columns and ``<prefix>matched``.
     """
-    live = history.filter(~F.col("is_deleted"))
+    live = history.filter(~F.col("is_deleted")).persist()
     month = F.trunc(F.col(ts), "month")
     closed = live.filter(F.col("valid_to").isNotNull()).select(
         F.col(key).alias("__ck"),
@@ -96,8 +96,8 @@ def point_in_time_join(
         F.col("valid_from").alias("__of"),
         *[F.col(a).alias(f"__o_{a}") for a in attributes],
     )
-    closed = bounded_broadcast(closed, sized_by=live)
-    opened = bounded_broadcast(opened, sized_by=live)
+    closed = bounded_broadcast(closed)
+    opened = bounded_broadcast(opened)
     with_month = facts.withColumn("__m", month)
     step = with_month.join(
         closed,
@@ -122,7 +122,7 @@ def point_in_time_join(
 def flag_missing_reference(facts: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     """``flag`` is true when ``key`` is absent from ``dim``; the fact row is kept."""
     keys = dim.select(F.col(key).alias("__dim_key")).distinct().withColumn("__present", F.lit(True))
-    keys = bounded_broadcast(keys, sized_by=dim)
+    keys = bounded_broadcast(keys)
     joined = facts.join(keys, facts[key] == keys["__dim_key"], "left")
     return joined.withColumn(flag, F.col("__present").isNull()).drop("__dim_key", "__present")
 

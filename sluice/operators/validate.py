@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType
 
-from sluice.functions.parsing import PARSERS, is_empty, strip_text
+from sluice.functions.parsing import PARSERS, is_empty, lit, name, strip_text
 from sluice.functions.payload import payload_hash, payload_json
 from sluice.operators.contracts import LANDING_FILE, LANDING_ROW, FeedContract
-from sluice.sources.files import OK, file_inventory, schema_version
+from sluice.sources.files import OK, file_inventory
 from sluice.sources.tables import Tables, bounded_broadcast
 
 ERRORS = "__errors"
@@ -25,10 +25,14 @@ PAYLOAD = "__payload"
 FILE_OK = "__file_ok"
 
 
-def _sorted_codes(codes: list[Column]) -> Column:
+def _sorted_codes(codes: list[str]) -> str:
     if not codes:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
+        return "cast(array() as array<string>)"
+    return "array_sort(array_distinct(array_compact(array(" + ", ".join(codes) + "))))"
+
+
+def _when(cond: str, code: str) -> str:
+    return f"case when {cond} then {lit(code)} end"
 
 
 def raw_columns(contract: FeedContract, df: DataFrame) -> list[str]:
@@ -37,147 +41,149 @@ def raw_columns(contract: FeedContract, df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Evaluate a projection once, as a ``Generate`` over a one-element array.
+
+    Catalyst would otherwise collapse consecutive projections and substitute
+    every parsed value into each check and into later filters, repeating the
+    regular expressions many times per row.  A generator is not collapsed and
+    filters on its output are not pushed below it.
+    """
+    return df.selectExpr("inline(array(struct(*)))")
+
+
 def _parse_stage(contract: FeedContract, df: DataFrame) -> tuple[DataFrame, dict]:
-    """Strip, then parse, every physical source column once, in two projections.
+    """Strip, then parse, every physical source column once.
 
     Returns the frame and, per source column, the names of its parsed value,
-    invalid flag and emptiness flag.  Keeping each parse in its own column stops
-    the optimizer from inlining the regular expressions into every check.
+    invalid flag and emptiness flag.
     """
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    kinds = {}
+    kinds: dict[str, str] = {}
     for f in contract.fields:
         for src in f.sources:
             if src in dtypes:
                 kinds.setdefault(src, f.kind)
     stripped = {src: f"__s_{i}" for i, src in enumerate(kinds) if isinstance(dtypes[src], StringType)}
-    staged = materialize(df.select("*", *[strip_text(F.col(src)).alias(name) for src, name in stripped.items()]))
-    names, parsed_cols = {}, []
+    staged = materialize(df.selectExpr("*", *[f"{strip_text(name(src))} as {n}" for src, n in stripped.items()]))
+    names, exprs = {}, []
     for i, (src, kind) in enumerate(kinds.items()):
-        pre = F.col(stripped[src]) if src in stripped else None
-        value, bad = PARSERS[kind](F.col(src), dtypes[src], pre)
+        pre = stripped.get(src)
+        value, bad = PARSERS[kind](name(src), dtypes[src], pre)
+        empty = f"({pre} is null)" if pre else is_empty(name(src), dtypes[src])
         names[src] = (f"__v_{i}", f"__b_{i}", f"__e_{i}")
-        empty = pre.isNull() if pre is not None else is_empty(F.col(src), dtypes[src])
-        parsed_cols += [value.alias(names[src][0]), bad.alias(names[src][1]), empty.alias(names[src][2])]
-    return materialize(staged.select("*", *parsed_cols).drop(*stripped.values())), names
+        exprs += [f"{value} as __v_{i}", f"{bad} as __b_{i}", f"{empty} as __e_{i}"]
+    parsed = staged.selectExpr("*", *exprs).drop(*stripped.values())
+    return materialize(parsed), names
 
 
 def _field_stage(contract: FeedContract, df: DataFrame, names: dict) -> tuple[DataFrame, dict]:
-    """Resolve aliases into one typed value per field, with its invalid and conflict flags."""
-    cols, out = [], {}
+    """Resolve aliases into one typed value per field, with invalid, conflict and exact value."""
+    exprs, out = [], {}
     for i, f in enumerate(contract.fields):
         parsed = [names[src] for src in f.sources if src in names]
         target = contract.spark_type(f)
-        v, bad, conflict, exact = f"__f_{i}", f"__fb_{i}", f"__fc_{i}", f"__fx_{i}"
-        out[f.name] = (v, bad, conflict, exact)
+        cols = (f"__f_{i}", f"__fb_{i}", f"__fc_{i}", f"__fx_{i}")
+        out[f.name] = cols
         if not parsed:
-            none = F.lit(None).cast(target)
-            cols += [none.alias(v), F.lit(False).alias(bad), F.lit(False).alias(conflict), none.alias(exact)]
+            exprs += [f"cast(null as {target}) as {cols[0]}", f"false as {cols[1]}", f"false as {cols[2]}", f"cast(null as {target}) as {cols[3]}"]
             continue
-        invalid = F.lit(False)
-        for _, b, _ in parsed:
-            invalid = invalid | F.col(b)
-        first = F.coalesce(*[F.col(p) for p, _, _ in parsed]) if len(parsed) > 1 else F.col(parsed[0][0])
+        bad = " or ".join(b for _, b, _ in parsed)
+        first = f"coalesce({', '.join(v for v, _, _ in parsed)})" if len(parsed) > 1 else parsed[0][0]
         if f.kind == "numeric":
-            typed = first.try_cast(target)
-            invalid = invalid | (first.isNotNull() & typed.isNull())
+            typed = f"try_cast({first} as {target})"
+            invalid = f"({bad} or ({first} is not null and {typed} is null))"
         else:
-            typed = first.cast(target)
-        clash = F.lit(False)
+            typed = f"cast({first} as {target})"
+            invalid = f"({bad})"
+        clash = "false"
         if len(parsed) > 1:
-            distinct = F.size(F.array_distinct(F.array_compact(F.array(*[F.col(p) for p, _, _ in parsed]))))
-            clash = ~invalid & (distinct > 1)
+            values = ", ".join(v for v, _, _ in parsed)
+            clash = f"(not {invalid} and size(array_distinct(array_compact(array({values})))) > 1)"
         # Range and sign checks use the exact parsed value, before rounding to the target scale.
-        cols += [
-            F.when(~invalid, typed).alias(v),
-            invalid.alias(bad),
-            clash.alias(conflict),
-            F.when(~invalid, first).alias(exact),
+        exprs += [
+            f"case when not {invalid} then {typed} end as {cols[0]}",
+            f"{invalid} as {cols[1]}",
+            f"{clash} as {cols[2]}",
+            f"case when not {invalid} then {first} end as {cols[3]}",
         ]
-    return materialize(df.select("*", *cols)), out
+    return materialize(df.selectExpr("*", *exprs)), out
 
 
-def validate_feed(contract: FeedContract, df: DataFrame, file_cols: Column, raw: list[str]) -> DataFrame:
+def validate_feed(contract: FeedContract, df: DataFrame, file_cols: str, raw: list[str]) -> DataFrame:
     """Typed fields, ``issues`` (warnings), ``__errors``, ``payload_hash`` and the quarantine payload.
 
     ``df`` is the landed table joined to the file listing; ``file_cols`` is the
-    file's physical column list and ``raw`` the landed table's payload columns.
+    SQL expression of the file's physical column list and ``raw`` the landed
+    table's payload columns.
     """
-    parsed, names = _parse_stage(contract, df.withColumn("__cols", file_cols))
+    parsed, names = _parse_stage(contract, df.selectExpr("*", f"{file_cols} as __cols"))
     staged, fcols = _field_stage(contract, parsed, names)
-    fields: dict[str, Column] = {}
-    errors: list[Column] = []
-    warnings: list[Column] = []
+    fields: dict[str, str] = {}
+    errors: list[str] = []
+    warnings: list[str] = []
     for f in contract.fields:
-        v, bad, conflict, exact = (F.col(n) for n in fcols[f.name])
+        v, bad, conflict, exact = fcols[f.name]
         fields[f.name] = v
-        errors.append(F.when(bad, F.lit(f"INVALID_TYPE:{f.name}")))
-        errors.append(F.when(conflict, F.lit(f"ALIAS_CONFLICT:{f.name}")))
-        missing = F.when(v.isNull(), F.lit(f"MISSING:{f.name}"))
-        (errors if f.required else warnings).append(missing)
+        errors.append(_when(bad, f"INVALID_TYPE:{f.name}"))
+        errors.append(_when(conflict, f"ALIAS_CONFLICT:{f.name}"))
+        (errors if f.required else warnings).append(_when(f"{v} is null", f"MISSING:{f.name}"))
         if f.enum:
-            errors.append(F.when(v.isNotNull() & ~v.isin(*f.enum), F.lit(f"UNKNOWN_VALUE:{f.name}")))
+            allowed = ", ".join(lit(x) if isinstance(x, str) else str(x) for x in f.enum)
+            errors.append(_when(f"{v} is not null and {v} not in ({allowed})", f"UNKNOWN_VALUE:{f.name}"))
         if f.bounds:
             lo, hi = f.bounds
-            errors.append(F.when(exact.isNotNull() & ~exact.between(lo, hi), F.lit(f"OUT_OF_RANGE:{f.name}")))
+            errors.append(_when(f"{exact} is not null and not ({exact} between {lo} and {hi})", f"OUT_OF_RANGE:{f.name}"))
         if f.review_negative:
-            warnings.append(F.when(exact < 0, F.lit(f"NEGATIVE_REVIEW:{f.name}")))
+            warnings.append(_when(f"{exact} < 0", f"NEGATIVE_REVIEW:{f.name}"))
 
     if contract.unit_columns:
         stated = fields["temp_unit"]
-        named = [(unit, ~F.col(names[col][2])) for col, unit in contract.unit_columns if col in names]
+        named = [(unit, f"(not {names[col][2]})") for col, unit in contract.unit_columns if col in names]
         if named:
-            any_named = named[0][1]
-            for _, present in named[1:]:
-                any_named = any_named | present
-            both = named[0][1] & named[1][1] if len(named) > 1 else F.lit(False)
-            disagree = F.lit(False)
-            for unit, present in named:
-                disagree = disagree | (present & stated.isNotNull() & (stated != F.lit(unit)))
-            errors.append(F.when(both | disagree, F.lit("UNIT_METADATA_CONFLICT")))
-            from_name = None
-            for unit, present in named:
-                from_name = F.when(present, F.lit(unit)) if from_name is None else from_name.when(present, F.lit(unit))
-            fill = stated.isNull() & any_named
-            warnings.append(F.when(fill, F.lit("UNIT_FROM_COLUMN")))
-            fields["temp_unit"] = F.when(fill, from_name).otherwise(stated)
-
-    cols = F.col("__cols")
-    coded = staged.select(
-        *[fields[name].alias(name) for name in contract.field_names],
-        F.col(contract.partition),
-        F.col(LANDING_FILE),
-        F.col(LANDING_ROW),
-        schema_version(contract, F.col(contract.partition).cast("string")).alias("schema_version"),
-        _sorted_codes(warnings).alias("issues"),
-        payload_hash(raw, cols).alias("payload_hash"),
-        _sorted_codes(errors).alias(ERRORS),
-        F.col(FILE_OK),
-        *[F.col(c).alias(f"__raw_{c}") for c in raw],
-        cols,
+            any_named = " or ".join(p for _, p in named)
+            both = " and ".join(p for _, p in named) if len(named) > 1 else "false"
+            disagree = " or ".join(f"({p} and {stated} is not null and {stated} != {lit(u)})" for u, p in named)
+            errors.append(_when(f"({both}) or {disagree}", "UNIT_METADATA_CONFLICT"))
+            from_name = "case " + " ".join(f"when {p} then {lit(u)}" for u, p in named) + " end"
+            fill = f"({stated} is null and ({any_named}))"
+            warnings.append(_when(fill, "UNIT_FROM_COLUMN"))
+            fields["temp_unit"] = f"case when {fill} then {from_name} else {stated} end"
+
+    version = schema_version_sql(contract, f"cast({name(contract.partition)} as string)")
+    coded = materialize(
+        staged.selectExpr(
+            *[f"{fields[n]} as {name(n)}" for n in contract.field_names],
+            name(contract.partition),
+            name(LANDING_FILE),
+            name(LANDING_ROW),
+            f"{version} as schema_version",
+            f"{_sorted_codes(warnings)} as issues",
+            f"{payload_hash(raw, '__cols')} as payload_hash",
+            f"{_sorted_codes(errors)} as {ERRORS}",
+            FILE_OK,
+            *[f"{name(c)} as {name('__raw_' + c)}" for c in raw],
+            "__cols",
+        )
     )
-    coded = materialize(coded)
     # Quarantine payloads are written only for rows with errors.
-    return coded.select(
-        *[F.col(c) for c in contract_columns(contract)],
-        F.col(ERRORS),
-        F.col(FILE_OK),
-        F.when(F.size(ERRORS) > 0, _payload_of(raw, cols)).alias(PAYLOAD),
+    payload = payload_json(["__raw_" + c for c in raw], "__cols", keys=raw)
+    return coded.selectExpr(
+        *[name(c) for c in contract_columns(contract)],
+        ERRORS,
+        FILE_OK,
+        f"case when size({ERRORS}) > 0 then {payload} end as {PAYLOAD}",
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate a projection once, as a ``Generate`` over a one-element array.
-
-    Filters on the result are not pushed below a generator, so the validation
-    expressions are computed once per row instead of being substituted into
-    every later filter.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def _payload_of(raw: list[str], cols: Column) -> Column:
-    return payload_json([f"__raw_{c}" for c in raw], cols, names=raw)
+def schema_version_sql(contract: FeedContract, partition_value: str) -> str:
+    if not contract.versions:
+        return "'v1'"
+    cases = " ".join(
+        f"when {partition_value} < {lit(v.before)} then {lit(v.name)}" if v.before else f"when true then {lit(v.name)}"
+        for v in contract.versions
+    )
+    return f"(case {cases} end)"
 
 
 def validated_rows(tables: Tables, contract: FeedContract) -> DataFrame:
@@ -190,7 +196,7 @@ def validated_rows(tables: Tables, contract: FeedContract) -> DataFrame:
     )
     inv = bounded_broadcast(inv, sized_by=tables.landed_files(contract))
     joined = landed.join(inv, landed[LANDING_FILE] == inv["__file"], "left")
-    file_cols = F.coalesce(F.col("__columns"), F.array().cast("array<string>"))
+    file_cols = "coalesce(__columns, cast(array() as array<string>))"
     return validate_feed(contract, joined, file_cols, raw_columns(contract, landed))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sluice.operators.contracts import FeedContract
 
@@ -55,11 +56,15 @@ class Tables:
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, sized_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking the row count is within ``limit``.
 
-    ``sized_by`` is a cheaper DataFrame with the same number of rows (or more)
-    to count instead, for instance the raw table an aggregate is built from.
-    Beyond the limit the join stays a shuffle join, where adaptive execution
-    can still split skewed partitions.
+    Without ``sized_by`` the frame is persisted and counted, so the check and
+    the later join share one computation (lost cache blocks are recomputed from
+    lineage).  ``sized_by`` is a cheaper frame with at least as many rows, such
+    as the landed table an aggregate is built from.  Beyond the limit the join
+    stays a shuffle join, where adaptive execution can split skewed partitions.
     """
-    probe = sized_by if sized_by is not None else df
-    rows = probe.limit(limit + 1).count()
+    if sized_by is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.count()
+    else:
+        rows = sized_by.limit(limit + 1).count()
     return F.broadcast(df) if rows <= limit else df
