@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.sources.tables import bounded_broadcast
+from sluice.sources.tables import bounded_broadcast, broadcast_if
 
 # Zone in which sales are dated and scans default to.
 BUSINESS_ZONE = "Asia/Kolkata"
@@ -96,8 +96,18 @@ def point_in_time_join(
         F.col("valid_from").alias("__of"),
         *[F.col(a).alias(f"__o_{a}") for a in attributes],
     )
-    closed = bounded_broadcast(closed)
-    opened = bounded_broadcast(opened)
+    # One pass over the cached versions bounds both build sides exactly.
+    sizes = live.agg(
+        F.sum(
+            F.when(
+                F.col("valid_to").isNotNull(),
+                F.months_between(F.trunc(F.col("valid_to"), "month"), F.trunc(F.col("valid_from"), "month")) + 1,
+            )
+        ).alias("closed"),
+        F.count_if(F.col("valid_to").isNull()).alias("open"),
+    ).first()
+    closed = broadcast_if(closed, int(sizes["closed"] or 0))
+    opened = broadcast_if(opened, int(sizes["open"] or 0))
     with_month = facts.withColumn("__m", month)
     step = with_month.join(
         closed,

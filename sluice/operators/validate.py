@@ -18,7 +18,7 @@ from sluice.functions.parsing import PARSERS, is_empty, lit, name, strip_text
 from sluice.functions.payload import payload_hash, payload_json
 from sluice.operators.contracts import LANDING_FILE, LANDING_ROW, FeedContract
 from sluice.sources.files import OK, file_inventory
-from sluice.sources.tables import Tables, bounded_broadcast
+from sluice.sources.tables import Tables, broadcast_if
 
 ERRORS = "__errors"
 PAYLOAD = "__payload"
@@ -194,7 +194,7 @@ def validated_rows(tables: Tables, contract: FeedContract) -> DataFrame:
         F.col("columns").alias("__columns"),
         (F.col("status") == F.lit(OK)).alias(FILE_OK),
     )
-    inv = bounded_broadcast(inv, sized_by=tables.landed_files(contract))
+    inv = broadcast_if(inv, tables.file_counts().get(contract.feed, 0))
     joined = landed.join(inv, landed[LANDING_FILE] == inv["__file"], "left")
     file_cols = "coalesce(__columns, cast(array() as array<string>))"
     return validate_feed(contract, joined, file_cols, raw_columns(contract, landed))

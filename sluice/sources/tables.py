@@ -16,6 +16,8 @@ from sluice.operators.contracts import FeedContract
 
 # Broadcast a build side only when it has at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
+# Scans smaller than this are validated where they are read.
+SPREAD_MIN_BYTES = 2 * 1024 * 1024
 
 
 class Tables:
@@ -34,18 +36,27 @@ class Tables:
     def feed(self, contract: FeedContract) -> DataFrame:
         return self[contract.source_table]
 
-    def spread(self, df: DataFrame) -> DataFrame:
-        """Round-robin a scan over the default parallelism when it yields fewer splits.
+    def spread(self, df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+        """Round-robin a scan over the default parallelism when it is large but under-split.
 
-        Large inputs already split into many tasks and are returned unchanged;
-        a small input stored as one row group would otherwise be validated by
-        a single core.
+        Inputs stored in many files or row groups already split into many
+        tasks and are returned unchanged, as are small inputs, for which a
+        shuffle costs more than it saves.  A large input stored as one row
+        group would otherwise be validated by a single core.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size >= min_bytes and df.rdd.getNumPartitions() < cores:
             return df.repartition(cores)
         return df
 
+    def file_counts(self) -> dict[str, int]:
+        """Landed files per feed, from one small aggregate over the listing."""
+        if "__file_counts" not in self._frames:
+            rows = self["landed_files"].groupBy("feed").count().collect()
+            self._frames["__file_counts"] = {r["feed"]: r["count"] for r in rows}
+        return self._frames["__file_counts"]
+
     def landed_files(self, contract: FeedContract | None = None) -> DataFrame:
         files = self["landed_files"]
         if contract is not None:
@@ -53,6 +64,11 @@ class Tables:
         return files
 
 
+def broadcast_if(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when a known row count (or upper bound) is within ``limit``."""
+    return F.broadcast(df) if rows <= limit else df
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, sized_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking the row count is within ``limit``.
 
