@@ -186,9 +186,16 @@ def schema_version_sql(contract: FeedContract, partition_value: str) -> str:
     return f"(case {cases} end)"
 
 
-def validated_rows(tables: Tables, contract: FeedContract) -> DataFrame:
-    """Every landed row of a feed, validated, with ``__file_ok`` from the file inventory."""
-    landed = tables.spread(tables.feed(contract))
+def validated_rows(tables: Tables, contract: FeedContract, where: Column | None = None) -> DataFrame:
+    """Every landed row of a feed, validated, with ``__file_ok`` from the file inventory.
+
+    ``where`` restricts the landed rows before validation (for instance to a
+    batch of partitions), so the predicate reaches the scan.
+    """
+    landed = tables.feed(contract)
+    if where is not None:
+        landed = landed.filter(where)
+    landed = tables.spread(landed)
     inv = file_inventory(tables, contract).select(
         F.col("file_path").alias("__file"),
         F.col("columns").alias("__columns"),
