@@ -98,7 +98,8 @@ def parse_bigint(c: str, dtype: DataType, stripped: str | None = None) -> tuple[
     if isinstance(dtype, IntegralType):
         return f"cast({c} as bigint)", "false"
     wide, invalid = parse_number(c, dtype, stripped)
-    integral = f"({wide} = cast({wide} as decimal(38,0)) and {wide} between {BIGINT_MIN} and {BIGINT_MAX})"
+    # A remainder test: comparing with a rounded copy would widen both sides to a lossy common type.
+    integral = f"({wide} % 1 = 0 and {wide} between {BIGINT_MIN} and {BIGINT_MAX})"
     value = f"(case when {integral} then cast(cast({wide} as decimal(38,0)) as bigint) end)"
     return value, f"({invalid} or ({wide} is not null and not {integral}))"
 
