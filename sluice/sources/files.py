@@ -7,6 +7,8 @@ feed table holds for it.  The row count is a column-pruned aggregate over
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from sluice.sources.tables import Tables
 OK = "OK"
 REJECTED = "REJECTED_FILE"
 
+# DuckDB statement computing the schema drift report from the listing alone.
+SCHEMA_DRIFT_SQL = (Path(__file__).with_name("schema_drift.sql")).read_text()
+
 
 def partition_text(partition: Column) -> Column:
     """The text after '=' of a partition label such as ``dt=2025-01-02``."""
