@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sluice.operators import cdc, dedup, facts, marts
 from sluice.operators.contracts import FEEDS, KEYED_FEEDS, OUTLETS, ORDERS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
@@ -45,10 +46,20 @@ class Model:
             self._cache[key] = build()
         return self._cache[key]
 
+    def _shared(self, key, build):
+        """A stage read by several later stages, computed once and then reused.
+
+        With a checkpoint folder configured the stage is written there by
+        ``checkpoint`` (which also cuts its lineage); otherwise it is persisted
+        to memory and disk.  Either way later stages read it instead of
+        recomputing validation and staging for every branch of the plan.
+        """
+        return self._memo(key, lambda: materialize(self.spark, build()))
+
     # Validation and audit -------------------------------------------------
 
     def validated(self, c: FeedContract) -> DataFrame:
-        return self._memo(("validated", c.feed), lambda: validated_rows(self.tables, c))
+        return self._shared(("validated", c.feed), lambda: validated_rows(self.tables, c))
 
     def accepted(self, c: FeedContract) -> DataFrame:
         return self._memo(("accepted", c.feed), lambda: accepted_rows(self.validated(c), c))
@@ -96,7 +107,7 @@ class Model:
         return self._memo(("deduped", c.feed), lambda: dedup.dedup_exact(self.accepted(c)))
 
     def staged(self, c: FeedContract) -> DataFrame:
-        return self._memo(("staged", c.feed), lambda: dedup.staged_rows(self.accepted(c), c.key))
+        return self._shared(("staged", c.feed), lambda: dedup.staged_rows(self.accepted(c), c.key))
 
     def key_conflicts(self) -> DataFrame:
         return _union([dedup.key_conflicts(self.accepted(c), c.key, c.name) for c in KEYED_FEEDS])
@@ -121,13 +132,13 @@ class Model:
     # History and current state ---------------------------------------------
 
     def outlet_history(self) -> DataFrame:
-        return self._memo("outlet_history", lambda: cdc.scd2_history(self.staged(OUTLETS), "outlet_code", OUTLET_ATTRIBUTES))
+        return self._shared("outlet_history", lambda: cdc.scd2_history(self.staged(OUTLETS), "outlet_code", OUTLET_ATTRIBUTES))
 
     def current_outlets(self) -> DataFrame:
         return cdc.scd2_current(self.outlet_history())
 
     def current_products(self) -> DataFrame:
-        return self._memo("current_products", lambda: cdc.cdc_latest(self.staged(PRODUCTS), "sku_code"))
+        return self._shared("current_products", lambda: cdc.cdc_latest(self.staged(PRODUCTS), "sku_code"))
 
     def current_orders(self) -> DataFrame:
         return self._memo(
@@ -138,16 +149,16 @@ class Model:
     # Facts ----------------------------------------------------------------------
 
     def sales(self) -> DataFrame:
-        return self._memo(
+        return self._shared(
             "sales",
             lambda: facts.sales_lines(self.staged(POS), self.tables["uom_factors"], self.outlet_history(), self.current_products()),
         )
 
     def readings(self) -> DataFrame:
-        return self._memo("readings", lambda: facts.telemetry_readings(self.staged(TELEMETRY), dict(TELEMETRY.vendor_units)))
+        return self._shared("readings", lambda: facts.telemetry_readings(self.staged(TELEMETRY), dict(TELEMETRY.vendor_units)))
 
     def scans(self) -> DataFrame:
-        return self._memo("scans", lambda: facts.localize_scans(self.staged(WMS), self.tables["warehouses"]))
+        return self._shared("scans", lambda: facts.localize_scans(self.staged(WMS), self.tables["warehouses"]))
 
     # Marts ------------------------------------------------------------------------
 
@@ -201,6 +212,13 @@ class Model:
         return row["a"], row["b"]
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder, or persist it when none is set."""
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
