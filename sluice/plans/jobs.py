@@ -22,8 +22,9 @@ from sluice.session import ensure_settings
 from sluice.sources.files import schema_drift
 
 
-def model(spark: SparkSession, data_dir: str) -> Model:
-    return Model(ensure_settings(spark), data_dir)
+def model(spark: SparkSession, data_dir: str, share: bool = True) -> Model:
+    """The stages over ``data_dir``; ``share=False`` for jobs that read each stage once."""
+    return Model(ensure_settings(spark), data_dir, share)
 
 
 def _staged_columns(c: FeedContract) -> list[str]:
@@ -35,7 +36,7 @@ def _staged_columns(c: FeedContract) -> list[str]:
 
 def _ingest(c: FeedContract):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return model(spark, data_dir).accepted(c)
+        return model(spark, data_dir, share=False).accepted(c)
 
     job.__name__ = f"ingest_{c.name}"
     job.__doc__ = f"Accepted, typed {c.feed} rows with provenance, schema version, warnings and payload hash."
@@ -52,7 +53,7 @@ ingest_order_changes = _ingest(ORDERS)
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file of the six feeds, accepted or rejected whole, with row counts."""
-    return model(spark, data_dir).all_audits()
+    return model(spark, data_dir, share=False).all_audits()
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with errors from accepted files, with reasons and the raw payload as JSON."""
-    return model(spark, data_dir).all_quarantined()
+    return model(spark, data_dir, share=False).all_quarantined()
 
 
 # Staging ----------------------------------------------------------------------------
@@ -218,7 +219,7 @@ def warehouse_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed partition: manifest against audited files and the calendar."""
-    return model(spark, data_dir).feed_completeness()
+    return model(spark, data_dir, share=False).feed_completeness()
 
 
 def gateway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +302,7 @@ def kpi_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness rows of partitions dated inside the calendar."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, share=False)
     start, end = _range(m)
     return kpis.kpi_completeness(m.feed_completeness(), start, end)
 
@@ -367,14 +368,14 @@ def accepted_counts(m: Model) -> DataFrame:
 
 def reference_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup keys, unit factors and empty feeds; any row fails the run."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, share=False)
     t = m.tables
     return quality.reference_integrity(t["uom_factors"], t["warehouses"], t["fiscal_days"], t["manifest_files"], accepted_counts(m))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, accepted rows and rejected rows by feed and file status."""
-    return quality.ingest_summary(model(spark, data_dir).all_audits())
+    return quality.ingest_summary(model(spark, data_dir, share=False).all_audits())
 
 
 def sales_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +385,7 @@ def sales_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed partitions per completeness status."""
-    return quality.status_distribution(model(spark, data_dir).feed_completeness(), "completeness_status", "partitions")
+    return quality.status_distribution(model(spark, data_dir, share=False).feed_completeness(), "completeness_status", "partitions")
 
 
 def cycle_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,4 +405,4 @@ def normalization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def problem_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected files and files with unknown columns."""
-    return quality.problem_files(model(spark, data_dir).all_audits())
+    return quality.problem_files(model(spark, data_dir, share=False).all_audits())

@@ -8,6 +8,8 @@ that guard broadcasts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -36,9 +38,10 @@ OUTLET_ATTRIBUTES = (
 class Model:
     """Lazy stages over the tables stored in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, share: bool = True):
         self.spark = spark
         self.tables = Tables(spark, root)
+        self.share = share
         self._cache: dict = {}
 
     def _memo(self, key, build):
@@ -52,8 +55,11 @@ class Model:
         With a checkpoint folder configured the stage is written there by
         ``checkpoint`` (which also cuts its lineage); otherwise it is persisted
         to memory and disk.  Either way later stages read it instead of
-        recomputing validation and staging for every branch of the plan.
+        recomputing validation and staging for every branch of the plan.  Jobs
+        that read each stage once build the model with ``share=False``.
         """
+        if not self.share:
+            return self._memo(key, build)
         return self._memo(key, lambda: materialize(self.spark, build()))
 
     # Validation and audit -------------------------------------------------
@@ -213,9 +219,17 @@ class Model:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder, or persist it when none is set."""
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    The written table cuts the lineage (a lost executor rereads files instead of
+    recomputing validation) and later readers prune its columns.  Without a
+    checkpoint folder the frame is persisted to memory and disk instead.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        path = f"{folder.rstrip('/')}/sluice-stage-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
