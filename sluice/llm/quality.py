@@ -29,14 +29,8 @@ MAX_WORD_DISTANCE = 0.31
 COMMON_WORDS = 24
 COMMON_LENGTH = 5
 LANGUAGES = 200
-CLASSES = {
-    "lower": "[a-z]",
-    "upper": "[A-Z]",
-    "digit": "[0-9]",
-    "beyond_ascii": r"[^\x00-\x7F]",
-    "sentence": r"[.,;:'\"?()-]",
-    "space": f"[{SPACES}]",
-}
+#: Character classes, counted in this order; the rest is the last class.
+CLASSES = ["[a-z]", f"[{SPACES}]", "[A-Z]", "[0-9]", r"[^\x00-\x7F]", r"[.,;:'\"?()-]"]
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -60,6 +54,17 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, bound(windows, count)).otherwise(0)
 
 
+def character_counts(text: Column) -> Column:
+    """How many characters fall into each class; each class is taken out before the next is counted."""
+
+    def count(left: Column, rest: list[str], found: list[Column]) -> Column:
+        if not rest:
+            return F.array(*found, F.length(left))
+        return bound(F.regexp_replace(left, f"{rest[0]}++", ""), lambda after: count(after, rest[1:], [*found, F.length(left) - F.length(after)]))
+
+    return count(text, CLASSES, [])
+
+
 def repeated_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     return bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
@@ -69,24 +74,24 @@ def described(docs: DataFrame) -> DataFrame:
     """``docs`` with the figures of the fixed rules, both histograms' counts and the common-length words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.withColumn("text", text).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    spaces = F.regexp_count("text", F.lit(CLASSES["space"]))
-    counts = [F.regexp_count("text", F.lit(pattern)) for name, pattern in CLASSES.items()]
+    docs = docs.withColumn("characters", character_counts(F.col("text")))
     return docs.select(
         "*",
         F.size("words").alias("n_words"),
-        (F.length("text") - spaces).alias("word_chars"),
-        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
+        (F.length("text") - F.col("characters")[1]).alias("word_chars"),
+        F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).alias("n_symbols"),
         repeated_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.array(*counts, F.length("text") - sum(counts[1:], counts[0])).alias("characters"),
     )
 
 
 def references(docs: DataFrame) -> DataFrame:
     """``(lang, characters, common, shares)`` of each large language, and of all documents under a null language."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    counts = [F.sum(F.regexp_count(text, F.lit(p))).alias(name) for name, p in CLASSES.items()]
-    totals = docs.groupBy("lang").agg(F.count("*").alias("docs"), *counts, F.sum(F.length(text)).alias("all"), F.sum(F.regexp_count(text, F.lit(WORD))).alias("n_words"))
+    names = [f"class_{i}" for i in range(len(CLASSES) + 1)]
+    rows = docs.select("lang", text.alias("text"), character_counts(text).alias("characters"))
+    sums = [F.sum(F.col("characters")[i]).alias(name) for i, name in enumerate(names)]
+    totals = rows.groupBy("lang").agg(F.count("*").alias("docs"), *sums, F.sum(F.regexp_count("text", F.lit(WORD))).alias("n_words"))
     totals = settled(totals.where("lang is not null").orderBy(F.desc("docs"), "lang").limit(LANGUAGES).union(totals.groupBy(F.lit(None).cast("string")).agg(*(F.sum(c) for c in totals.columns[1:]))))
     short = F.explode(F.regexp_extract_all(text, F.lit(f"(?<![^{SPACES}])[^{SPACES}]{{1,{COMMON_LENGTH}}}(?![^{SPACES}])"), F.lit(0)))
     words = settled(docs.select("lang", short.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")))
@@ -94,9 +99,7 @@ def references(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     words = words.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
     found = totals.alias("t").join(words.alias("w"), F.col("t.lang").eqNullSafe(F.col("w.lang")), "left")
-    kinds = [F.col(name).cast("double") for name in CLASSES]
-    rest = F.col("all") - sum(kinds[1:], kinds[0])
-    return found.select("t.lang", F.array(*kinds, rest).alias("characters"), F.col("top.word").alias("common"), F.concat(F.col("top.n").cast("array<double>"), F.array(F.col("n_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x))).alias("shares"))
+    return found.select("t.lang", F.array(*names).cast("array<double>").alias("characters"), F.col("top.word").alias("common"), F.concat(F.col("top.n").cast("array<double>"), F.array(F.col("n_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x))).alias("shares"))
 
 
 def distance(one: Column, other: Column) -> Column:
