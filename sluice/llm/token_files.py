@@ -22,6 +22,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +133,18 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that the words of earlier tasks stay known."""
+    return WordEncoder(path)
+
+
 def write_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     """Write the ids of ``docs(doc_id, text)`` in ascending order of keys; returns each file's name and number of ids."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         store, root = fs.FileSystem.from_uri(folder)
         keys, ids, size = [], [], 0
 
