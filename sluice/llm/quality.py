@@ -39,7 +39,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """Words that lie in a three-word window found at least twice in the text."""
+    """Words, given as hashes, that lie in a three-word window found at least twice in the text."""
 
     def count(windows: Column) -> Column:
         def repeats(ordered: Column) -> Column:
@@ -50,7 +50,9 @@ def repeated_words(words: Column) -> Column:
         ordered = F.array_sort(F.transform(windows, lambda x, i: F.struct(x.alias("window"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(bound(ordered, repeats))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
+    n = F.greatest(F.size(words) - 2, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1)))
+    windows = F.zip_with(pairs, F.slice(words, 3, n), lambda a, b: a.bitwiseXOR(F.shiftleft(b, 2)))
     return F.when(F.size(words) > 3, bound(windows, count)).otherwise(0)
 
 
@@ -71,9 +73,9 @@ def repeated_lines(text: Column) -> Column:
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """``docs`` with the figures of the fixed rules, both histograms' counts and the common-length words."""
+    """``docs`` with the figures of the fixed rules, the characters by class, and the words as hashes."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.withColumn("text", text).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    docs = docs.withColumn("text", text).withColumn("words", F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word)))
     docs = docs.withColumn("characters", character_counts(F.col("text")))
     return docs.select(
         "*",
@@ -92,6 +94,7 @@ def references(docs: DataFrame) -> DataFrame:
     rows = docs.select("lang", text.alias("text"), character_counts(text).alias("characters"))
     sums = [F.sum(F.col("characters")[i]).alias(name) for i, name in enumerate(names)]
     totals = rows.groupBy("lang").agg(F.count("*").alias("docs"), *sums, F.sum(F.regexp_count("text", F.lit(WORD))).alias("n_words"))
+    totals = settled(totals)
     totals = settled(totals.where("lang is not null").orderBy(F.desc("docs"), "lang").limit(LANGUAGES).union(totals.groupBy(F.lit(None).cast("string")).agg(*(F.sum(c) for c in totals.columns[1:]))))
     short = F.explode(F.regexp_extract_all(text, F.lit(f"(?<![^{SPACES}])[^{SPACES}]{{1,{COMMON_LENGTH}}}(?![^{SPACES}])"), F.lit(0)))
     words = settled(docs.select("lang", short.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")))
@@ -99,7 +102,7 @@ def references(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     words = words.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
     found = totals.alias("t").join(words.alias("w"), F.col("t.lang").eqNullSafe(F.col("w.lang")), "left")
-    return found.select("t.lang", F.array(*names).cast("array<double>").alias("characters"), F.col("top.word").alias("common"), F.concat(F.col("top.n").cast("array<double>"), F.array(F.col("n_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x))).alias("shares"))
+    return found.select("t.lang", F.array(*names).cast("array<double>").alias("characters"), F.transform("top.word", lambda word: F.xxhash64(word)).alias("common"), F.concat(F.col("top.n").cast("array<double>"), F.array(F.col("n_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x))).alias("shares"))
 
 
 def distance(one: Column, other: Column) -> Column:
