@@ -122,17 +122,18 @@ def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarr
 
 def evidence(texts: list[bytes | None], model: EvidenceModel, known: dict[bytes, float]) -> np.ndarray:
     """Four length-normalised figures for each text; ``known`` keeps the evidence of words already looked up."""
-    found = [words_of(text) for text in texts]
-    if len(known) > 500_000:
-        known.clear()
-    new = list({w for words in found for w in words if w not in known})
-    known.update(zip(new, model.words(new).tolist()))
     figures = np.zeros((len(texts), 4))
-    for row, words in zip(figures, found):
-        if words:
-            value, n = np.fromiter(map(known.__getitem__, words), float, len(words)), len(words)
-            clear = np.maximum(value - 1, 0).sum()
-            row[:] = clear / n**0.5, clear / n, value.sum() / n, (value > 5).sum() / n**0.5
+    for start in range(0, len(texts), 200):
+        found = [words_of(text) for text in texts[start : start + 200]]
+        if len(known) > 300_000:
+            known.clear()
+        new = list({w for words in found for w in words if w not in known})
+        known.update(zip(new, model.words(new).tolist()))
+        for row, words in zip(figures[start:], found):
+            if words:
+                value, n = np.fromiter(map(known.__getitem__, words), float, len(words)), len(words)
+                clear = np.maximum(value - 1, 0).sum()
+                row[:] = clear / n**0.5, clear / n, value.sum() / n, (value > 5).sum() / n**0.5
     return figures
 
 
