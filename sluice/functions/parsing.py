@@ -25,12 +25,13 @@ WHITESPACE = (
 
 # Plain decimal text: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# ISO dates, extended or compact.
+# ISO calendar dates.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
 # ISO date-times with a mandatory zone designator (Z or +hh, +hhmm, +hh:mm).
-_CLOCK = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,6})?)?"
+_CLOCK = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?"
 INSTANT_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]{_CLOCK}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$"
+# The compact form of such a date-time, which is written out before it is checked.
+COMPACT_INSTANT = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})"
 # Site-local date-times: no zone designator; a bare date means midnight.
 LOCAL_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]{_CLOCK})?$"
 # A clock without seconds, which gains ':00' before casting.
@@ -105,15 +106,11 @@ def parse_bigint(c: str, dtype: DataType, stripped: str | None = None) -> tuple[
 
 
 def parse_date(c: str, dtype: DataType, stripped: str | None = None) -> tuple[str, str]:
-    """An ISO calendar date (``yyyy-mm-dd`` or ``yyyymmdd``); the raw text is not trimmed."""
+    """An ISO calendar date (``yyyy-mm-dd``); the raw text is not trimmed."""
     if isinstance(dtype, DateType):
         return c, "false"
     text = f"cast({c} as string)"
-    compact = f"concat_ws('-', substring({text}, 1, 4), substring({text}, 5, 2), substring({text}, 7, 2))"
-    value = (
-        f"(case when {text} rlike {lit(ISO_DATE)} then try_cast({text} as date) "
-        f"when {text} rlike {lit(COMPACT_DATE)} then try_cast({compact} as date) end)"
-    )
+    value = f"(case when {text} rlike {lit(ISO_DATE)} then try_cast({text} as date) end)"
     return _result(_empty(c, dtype, stripped), value)
 
 
@@ -125,7 +122,7 @@ def parse_instant(c: str, dtype: DataType, stripped: str | None = None) -> tuple
     """An instant from text that states ``Z`` or an offset; the raw text is not trimmed."""
     if isinstance(dtype, TimestampType):
         return c, "false"
-    text = f"cast({c} as string)"
+    text = f"regexp_replace(cast({c} as string), {lit(COMPACT_INSTANT)}, '$1-$2-$3T$4:$5:$6')"
     value = f"(case when {text} rlike {lit(INSTANT_TEXT)} then try_cast({_with_seconds(text)} as timestamp) end)"
     return _result(_empty(c, dtype, stripped), value)
 

@@ -51,8 +51,8 @@ def invariant_violations(sales: DataFrame, history: DataFrame, cycles: DataFrame
 
 
 def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """NULL_KEY once if any key is null; DUPLICATE_KEY once per repeated value."""
-    nulls = df.filter(F.col(key).isNull()).limit(1).select(
+    """NULL_KEY for each row without a key; DUPLICATE_KEY once per repeated value."""
+    nulls = df.filter(F.col(key).isNull()).select(
         F.lit("NULL_KEY").alias("check"), F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("key_value")
     )
     dups = (

@@ -15,6 +15,8 @@ recomputes from the written files, not from the landed tables.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,17 @@ def published_run(spark: SparkSession, out: str) -> int:
     return run_id
 
 
+def next_run_id(spark: SparkSession, out: str) -> int:
+    """The clock in microseconds, so that builds which start side by side do not share an id."""
+    last, _ = latest_status(spark, out)
+    return max((last or 0) + 1, time.time_ns() // 1000)
+
+
+def own_folder(spark: SparkSession, purpose: str) -> str:
+    """A new output folder that no other build writes to."""
+    return f"{output_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _record(spark: SparkSession, out: str, run_id: int, started: dt.datetime, status: str, data_path: str, finished: dt.datetime | None):
     row = [(run_id, started, finished, status, data_path)]
     spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path(out))
@@ -79,8 +92,7 @@ def run_build(spark: SparkSession, data_dir: str, out: str | None = None, ingest
     """Run one build over ``data_dir`` and return its final run-status row."""
     spark = ensure_settings(spark)
     out = (out or output_root(spark)).rstrip("/")
-    last, _ = latest_status(spark, out)
-    run_id = (last or 0) + 1
+    run_id = next_run_id(spark, out)
     started = dt.datetime.now(dt.timezone.utc)
     _record(spark, out, run_id, started, RUNNING, data_dir, None)
     status = _build(spark, data_dir, out, run_id, ingest_only)
@@ -97,7 +109,8 @@ def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_onl
         _write(m.accepted(c), f"{run_dir}/raw/{c.name}", c.partition)
         m.quarantined(c).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/quarantine")
         m.file_audit(c).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/files")
-    raw = {c.feed: spark.read.parquet(f"{run_dir}/raw/{c.name}") for c in FEEDS.values()}
+    # A feed without accepted rows leaves no file to take a schema from.
+    raw = {c.feed: spark.read.schema(m.accepted(c).schema).parquet(f"{run_dir}/raw/{c.name}") for c in FEEDS.values()}
     counts = spark.createDataFrame(
         [(c.feed, raw[c.feed].count()) for c in FEEDS.values()], "feed string, accepted_rows bigint"
     )
@@ -190,10 +203,8 @@ def ingest_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a build and return every recorded run's latest status, newest first."""
-    run_build(spark, data_dir)
-    out = output_root(spark)
-    return latest_runs(spark, out).orderBy(F.col("run_id").desc())
+    """Run a build and return its own final row; the rows of earlier runs stay recorded."""
+    return run_build(spark, data_dir)
 
 
 def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +214,8 @@ def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     complete new run folder.  Returns, per published table, its row count in
     the served run, so doubling would show as a changed count.
     """
-    out = output_root(spark).rstrip("/")
-    last, _ = latest_status(spark, out)
-    _record(spark, out, (last or 0) + 1, dt.datetime.now(dt.timezone.utc), RUNNING, data_dir, None)
+    out = own_folder(spark, "restart")
+    _record(spark, out, next_run_id(spark, out), dt.datetime.now(dt.timezone.utc), RUNNING, data_dir, None)
     run_build(spark, data_dir, out)
     pub = Published(spark, out)
     names = ["sales_lines", "sales_daily", "telemetry_readings", "warehouse_cycles", "current_orders", "outlet_history"]

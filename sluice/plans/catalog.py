@@ -23,7 +23,6 @@ from sluice.session import output_root
 @dataclass(frozen=True)
 class Metric:
     metric_id: str
-    question: str
     supported: bool = True
     limitation: str = ""
 
@@ -32,20 +31,20 @@ class Metric:
 CATALOGUE = {
     m.metric_id: m
     for m in (
-        Metric("sales", "What are sales and basket counts by channel for this period?"),
-        Metric("fiscal_sales", "What were gross sales by channel in the last complete fiscal quarter?"),
-        Metric("units", "How many confirmed units were sold in eaches?"),
-        Metric("finance", "How do corrected sales compare with the published Finance report?"),
-        Metric("cold", "What proportion of valid temperature readings exceeded 8 C?"),
-        Metric("cycles", "What is median STAGE-to-DISPATCH duration by warehouse?"),
-        Metric("outlets", "Which outlets changed channel classification, and when?"),
-        Metric("orders", "How do current order values compare by source system?"),
-        Metric("completeness", "Which partitions are missing, unreadable, or different from the manifest?"),
-        Metric("gateway", "Which gateways have days with no observed readings?"),
-        Metric("anomalies", "Which channel days differ substantially from recent sales?"),
-        Metric("trace", "Which source row produced this transaction?"),
-        Metric("trips", "What proportion of chilled trips breached temperature by carrier?", False, "no trip or carrier mapping in the feeds"),
-        Metric("service", "What proportion of orders were delivered on time?", False, "no delivery completion evidence in the feeds"),
+        Metric("sales"),
+        Metric("fiscal_sales"),
+        Metric("units"),
+        Metric("finance"),
+        Metric("cold"),
+        Metric("cycles"),
+        Metric("outlets"),
+        Metric("orders"),
+        Metric("completeness"),
+        Metric("gateway"),
+        Metric("anomalies"),
+        Metric("trace"),
+        Metric("trips", False, "no trip or carrier mapping in the feeds"),
+        Metric("service", False, "no delivery completion evidence in the feeds"),
     )
 }
 
@@ -112,13 +111,6 @@ def execute(spark: SparkSession, data_dir: str, metric_id: str, params: Paramete
     return kpis.bounded_result(run_metric(metric_id, tables, params), limit)
 
 
-def _ensure_published(spark: SparkSession, data_dir: str) -> None:
-    out = output_root(spark)
-    runs = build.latest_runs(spark, out).orderBy(F.col("run_id").desc()).limit(1).collect()
-    if not runs or runs[0]["status"] != build.SUCCESS or runs[0]["data_path"] != data_dir:
-        build.run_build(spark, data_dir, out)
-
-
 def _whole_calendar(spark: SparkSession, data_dir: str) -> Parameters:
     m = model(spark, data_dir)
     start, end = m.calendar_bounds()
@@ -126,13 +118,13 @@ def _whole_calendar(spark: SparkSession, data_dir: str) -> Parameters:
 
 
 def kpi_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the sales metric for the whole calendar from the published build.
+    """Build into a folder of its own and serve the sales metric for the whole calendar from there.
 
-    Builds first when the latest run is not a successful build of ``data_dir``.
     Returns the capped rows with a ``truncated`` column.
     """
-    _ensure_published(spark, data_dir)
-    rows, flag = execute(spark, data_dir, "sales", _whole_calendar(spark, data_dir))
+    out = build.own_folder(spark, "kpi-request")
+    build.run_build(spark, data_dir, out)
+    rows, flag = execute(spark, data_dir, "sales", parameters(*model(spark, data_dir).calendar_bounds()), out=out)
     return rows.crossJoin(F.broadcast(flag.select("truncated")))
 
 
@@ -169,17 +161,19 @@ def export_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verification report as ``section, item`` rows, item being JSON.
 
-    Sections: ingest summary, sales coverage, first 20 gateway gaps,
+    Sections: the latest build run, ingest summary, sales coverage, gateway gaps,
     completeness counts, deletions, cycle statuses, cold-chain impact, sales
-    totals, and one smoke run per supported KPI with its row count.
+    totals, and one run per supported KPI with its full row count.
     """
     m = model(spark, data_dir)
     start, end = m.calendar_bounds()
     sales = m.sales()
+    latest = build.latest_runs(spark, output_root(spark)).orderBy(F.col("run_id").desc()).limit(1)
     sections = {
+        "run": latest.select("run_id", "status"),
         "files": quality.ingest_summary(m.all_audits()),
         "coverage": quality.sales_coverage_summary(sales),
-        "gateway_gaps": m.gateway_gaps().orderBy("missing_date", "gateway_id").limit(20),
+        "gateway_gaps": m.gateway_gaps(),
         "completeness": quality.status_distribution(m.feed_completeness(), "completeness_status", "partitions"),
         "deleted_orders": quality.deletion_summary(m.current_orders()),
         "cycles": quality.status_distribution(m.warehouse_cycles(), "cycle_status", "order_warehouse_days"),
@@ -194,8 +188,7 @@ def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _ModelTables(m)
     for metric_id, metric in CATALOGUE.items():
         if metric.supported:
-            rows, flag = kpis.bounded_result(run_metric(metric_id, tables, p))
-            sections[f"kpi:{metric_id}"] = flag
+            sections[f"kpi:{metric_id}"] = run_metric(metric_id, tables, p).agg(F.count("*").alias("row_count"))
     frames = [
         df.select(F.lit(name).alias("section"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("item"))
         for name, df in sections.items()

@@ -40,12 +40,14 @@ def test_instants_and_local_times(spark):
     got = _eval(spark, {"v": value, "b": bad}, ["2025-01-01T20:00:00Z", "2025-01-01 20:00:00+05:30", "2025-01-01T20:00:00", "2025", " "])
     assert [r.b for r in got] == [False, False, True, True, False]
     assert got[1].v == dt.datetime(2025, 1, 1, 14, 30)
+    got = _eval(spark, {"v": value, "b": bad}, ["20250101T200000Z", "2025-01-01T20:00:00.123456789Z"])
+    assert [(r.v, r.b) for r in got] == [(dt.datetime(2025, 1, 1, 20), False), (dt.datetime(2025, 1, 1, 20, 0, 0, 123456), False)]
     value, bad = parsing.parse_local("x", StringType())
     got = _eval(spark, {"v": value, "b": bad}, ["2025-01-02 10:00:00", "2025-01-02T10:00:00Z", "2025-01-02"])
     assert [r.b for r in got] == [False, True, False]
     value, bad = parsing.parse_date("x", StringType())
     got = _eval(spark, {"v": value, "b": bad}, ["2025-01-31", "31/01/2025", "20250131", "2025-02-30"])
-    assert [(r.v, r.b) for r in got] == [(dt.date(2025, 1, 31), False), (None, True), (dt.date(2025, 1, 31), False), (None, True)]
+    assert [(r.v, r.b) for r in got] == [(dt.date(2025, 1, 31), False), (None, True), (None, True), (None, True)]
 
 
 def test_unicode_strip(spark):
