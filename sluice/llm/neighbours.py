@@ -151,7 +151,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
     each = F.explode(F.sequence(F.lit(0), parts - 1))
     held = held.withColumn("part", F.pmod(F.xxhash64("entry"), parts)).withColumn("turn", each)
     read = searched.mapInArrow(assign(lists, longest, True), shape).withColumn("turn", F.pmod(F.xxhash64("entry"), parts)).withColumn("part", each)
-    cell = ["list", "part", "turn"]
+    # Both sides are dealt out by the keys' hashes, which depend on their types.
+    cell = [F.col(name).cast("long").alias(name) for name in ("list", "part", "turn")]
     found = held.groupBy(*cell).cogroup(read.groupBy(*cell)).applyInArrow(search(most + 1), "query long, entry long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

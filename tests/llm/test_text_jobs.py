@@ -188,14 +188,17 @@ def test_quality_figures(spark, docs):
         assert (found[r.doc_id].n_words, found[r.doc_id].n_repeat_words) == (len(words), len(repeated))
 
 
-def test_nearest_vectors_match_brute_force(spark):
+def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     values = np.random.default_rng(2).normal(size=(600, 8))
     values[100:400] = values[100]
     rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(600, None), (601, [0.0] * 8), (602, [float("nan")] * 8), (603, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = defaultdict(set)
+    monkeypatch.setattr(neighbours, "PART", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 5).collect():
         found[r.query_id].add(r.vec_id)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     hits = 0
     for i in range(0, 600, 20):
         score = np.round(values @ values[i], 9)
