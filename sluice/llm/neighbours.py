@@ -28,7 +28,7 @@ from sluice.llm.common import settled, table
 SAMPLE = 20_000
 MAX_LISTS = 1024
 BORDER, REPLICAS = 1.1, 4
-REACH, PROBES, SURE_PROBES = 1.5, 32, 8
+REACH, PROBES, SURE_PROBES = 1.5, 48, 8
 LINKS = 16
 PART = 20_000
 
