@@ -4,10 +4,12 @@ Equal vectors are one entry that keeps its smallest keys, as no query can need m
 them.  One more dimension makes the largest inner product the smallest distance.
 
 The index is fitted on a bounded sample: halving it at the median again and again gives
-lists of equal size.  Their centres form a small graph, which is walked to find the lists
-near a vector.  A vector near a border goes to every list about as near as its own, and a
-query reads every list within a distance ratio.  Long lists are searched in parts.  Every
-vector is indexed and every score is the exact inner product in double precision.
+lists of equal size.  A vector near a border goes to every list about as near as its own.
+How many of its nearest lists a query must read depends on the number of lists and on how
+the vectors lie, so it is measured: some queries are first compared with every vector, and
+all then read as many lists as hold nearly all neighbours of these.  Long lists are searched
+in parts.  Every vector is indexed and every score is the exact inner product in double
+precision.
 
 Vectors that are null, zero or hold null or non-finite numbers take no part, nor do those
 without the usual number of dimensions.  Ties go to the smaller key; a repeated row is an
@@ -28,13 +30,13 @@ from sluice.llm.common import settled, table
 SAMPLE = 20_000
 MAX_LISTS = 1024
 BORDER, REPLICAS = 1.1, 4
-REACH, PROBES, SURE_PROBES = 1.5, 48, 8
-LINKS = 16
+#: Queries compared with every vector, and the share of their neighbours that the lists read must hold.
+TRIALS, FOUND = 256, 0.995
 PART = 20_000
 
 
 class Lists:
-    """Centres of balanced lists, each linked to its nearest ones."""
+    """Centres of balanced lists."""
 
     def __init__(self, sample: np.ndarray, depth: int) -> None:
         leaves, random = [sample], np.random.default_rng(3)
@@ -50,54 +52,91 @@ class Lists:
                 halves += [leaf[~above], leaf[above]] if len(leaf) > 1 else [leaf]
             leaves = halves
         self.centres = np.stack([leaf.mean(0) for leaf in leaves if len(leaf)])
-        self.links = np.argsort(self.distances(self.centres, np.arange(len(self.centres))[None]), axis=1)[:, : LINKS + 1]
-        self.entries = np.arange(0, len(self.centres), max(1, len(self.centres) // PROBES))[: 2 * PROBES]
-
-    def distances(self, points: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        return np.maximum(((points[:, None] - self.centres[lists]) ** 2).sum(2), 0)
-
-    def near(self, points: np.ndarray, least: int, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """(point, list) numbers of the ``least`` nearest lists, and of others up to ``most`` within ``ratio`` of the nearest."""
-        best = np.tile(self.entries, (len(points), 1))
-        away = self.distances(points, best)
-        opened = None
-        while True:
-            order = np.argsort(away, axis=1, kind="stable")[:, : 2 * most]
-            best, away = np.take_along_axis(best, order, 1), np.take_along_axis(away, order, 1)
-            if opened is not None and (best[:, :4] == opened).all():
-                break
-            opened = best[:, :4].copy()
-            step = self.links[opened].reshape(len(points), -1)
-            best, away = np.hstack([best, step]), np.hstack([away, self.distances(points, step)])
-            order = np.argsort(best, axis=1, kind="stable")
-            best, away = np.take_along_axis(best, order, 1), np.take_along_axis(away, order, 1)
-            away[:, 1:][best[:, 1:] == best[:, :-1]] = np.inf
-        wanted = (away <= ratio**2 * away[:, :1]) | (np.arange(away.shape[1]) < least)
-        rows, columns = np.nonzero((wanted & np.isfinite(away))[:, :most])
+
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distances of each point from all centres."""
+        return np.maximum((points**2).sum(1)[:, None] - 2 * points @ self.centres.T + (self.centres**2).sum(1), 0)
+
+    def near(self, points: np.ndarray, most: int, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(point, list) numbers of the ``most`` nearest lists, or of those within ``ratio`` of the nearest distance."""
+        away = self.distances(points)
+        best = top(-away, most)
+        away = np.take_along_axis(away, best, 1)
+        rows, columns = np.nonzero(np.ones(best.shape, bool) if ratio is None else away <= ratio**2 * away.min(1, keepdims=True))
         return rows, best[rows, columns]
 
 
+def top(scores: np.ndarray, most: int) -> np.ndarray:
+    """Columns of the ``most`` highest scores in each row, in no order."""
+    if scores.shape[1] <= most:
+        return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    return np.argpartition(-scores, most - 1, axis=1)[:, :most]
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def assign(lists: Lists, longest: float, query: bool) -> Callable:
-    """Add the numbers of the lists that hold a vector, or that a query has to read."""
+def raised(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with the dimension that makes them equally long."""
+    vectors = vectors / longest
+    return np.c_[vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(1), 0))]
+
+
+def assign(lists: Lists, longest: float, reads: int | None = None) -> Callable:
+    """Add the numbers of the lists that hold a vector, or of the ``reads`` lists that it reads as a query."""
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, 8192 // (reads or REPLICAS))
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                rows = batch.slice(start, 512)
-                points = matrix(rows.column("vector")) / longest
-                extra = np.zeros(len(points)) if query else np.sqrt(np.maximum(1 - (points**2).sum(1), 0))
-                at, found = lists.near(np.c_[points, extra], *((SURE_PROBES, PROBES, REACH) if query else (1, REPLICAS, BORDER)))
+            for start in range(0, len(batch), step):
+                rows = batch.slice(start, step)
+                points = matrix(rows.column("vector"))
+                at, found = lists.near(np.c_[points / longest, np.zeros(len(points))], reads) if reads else lists.near(raised(points, longest), REPLICAS, BORDER)
                 yield rows.take(pa.array(at)).append_column("list", pa.array(found, pa.int64()))
 
     return added
 
 
+def places(lists: Lists, longest: float, queries: pa.Table, most: int) -> Callable:
+    """For the best ``most`` entries of each query: how many of its nearest lists it must read to find them."""
+    points, keys = matrix(queries["vector"]), queries["entry"].to_numpy()
+    order = np.argsort(np.argsort(lists.distances(np.c_[points / longest, np.zeros(len(points))]), axis=1), axis=1) + 1
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, place = np.zeros((len(points), 0)), np.zeros((len(points), 0), np.int64)
+        for batch in batches:
+            vectors = matrix(batch.column("vector"))
+            scores = points @ vectors.T
+            scores[keys[:, None] == batch.column("entry").to_numpy()] = -np.inf
+            best = top(scores, most)
+            chosen, at = np.unique(best, return_inverse=True)
+            rows, found = lists.near(raised(vectors[chosen], longest), REPLICAS, BORDER)
+            needed = np.full((len(points), len(chosen)), len(lists.centres))
+            np.minimum.at(needed.T, rows, order.T[found])
+            score = np.hstack([score, np.take_along_axis(scores, best, 1)])
+            place = np.hstack([place, np.take_along_axis(needed, at.reshape(best.shape), 1)])
+            best = top(score, most)
+            score, place = np.take_along_axis(score, best, 1), np.take_along_axis(place, best, 1)
+        query = np.repeat(np.arange(len(points)), score.shape[1])
+        yield pa.RecordBatch.from_pydict({"query": query, "score": score.ravel(), "place": place.ravel()})
+
+    return placed
+
+
+def reach(entries: DataFrame, searched: DataFrame, lists: Lists, longest: float, most: int) -> int:
+    """How many lists a query must read so that the share ``FOUND`` of all neighbours is found, from a sample of queries."""
+    trials = searched.orderBy(F.xxhash64("entry")).limit(TRIALS).toArrow()
+    if not len(trials):
+        return 1
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    found = entries.select("entry", "vector").mapInArrow(places(lists, longest, trials, most), "query long, score double, place long")
+    found = found.where(F.col("score") > float("-inf")).withColumn("rank", rank).where(F.col("rank") <= most)
+    return int(np.ceil(found.agg(F.percentile("place", F.lit(FOUND))).first()[0] or 1))
+
+
 def search(most: int) -> Callable:
     def searched(entries: pa.Table, queries: pa.Table) -> pa.Table:
         """The best ``most`` entries of one list for each query that reads it."""
@@ -106,9 +145,9 @@ def search(most: int) -> Callable:
             vectors, points = matrix(entries["vector"]), matrix(queries["vector"])
             for start in range(0, len(points), 256):
                 scores = points[start : start + 256] @ vectors.T
-                top = np.argpartition(-scores, most - 1, axis=1)[:, :most] if scores.shape[1] > most else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
-                asked.append(np.repeat(np.arange(start, start + len(scores)), top.shape[1]))
-                wanted.append(top.ravel())
+                best = top(scores, most)
+                asked.append(np.repeat(np.arange(start, start + len(scores)), best.shape[1]))
+                wanted.append(best.ravel())
         else:
             vectors = points = np.zeros((0, 1))
         asked, wanted = (np.concatenate(x or [np.zeros(0, np.int64)]).astype(np.int64) for x in (asked, wanted))
@@ -138,25 +177,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
     entries = settled(kept.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("entry", F.col("ids")[0]))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = entries.agg(F.count("*"), F.max(norm)).first()
-    sample = matrix(entries.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"]) / longest
-    sample = np.c_[sample, np.sqrt(np.maximum(1 - (sample**2).sum(1), 0))]
-    lists = Lists(sample, int(np.log2(min(MAX_LISTS, max(1, count**0.5)))))
+    sample = matrix(entries.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"])
+    lists = Lists(raised(sample, longest), int(np.log2(min(MAX_LISTS, max(1, count**0.5)))))
 
     asked = settled(asking.join(entries.select("vector", "entry"), "vector").select("vec_id", "entry"))
     searched = asked.select("entry").distinct().join(entries, "entry").select("entry", "vector")
+    reads = reach(entries, searched, lists, longest, most)
     shape = "entry long, vector array<double>, list long"
-    held = settled(entries.select("entry", "vector").mapInArrow(assign(lists, longest, False), shape))
+    held = settled(entries.select("entry", "vector").mapInArrow(assign(lists, longest), shape))
     sizes = {r.list: r.n for r in held.groupBy("list").agg(F.count("*").alias("n")).collect()}
     parts = F.array(*(F.lit(-(-sizes.get(i, 1) // PART)) for i in range(len(lists.centres))))[F.col("list").cast("int")]
     each = F.explode(F.sequence(F.lit(0), parts - 1))
     held = held.withColumn("part", F.pmod(F.xxhash64("entry"), parts)).withColumn("turn", each)
-    read = searched.mapInArrow(assign(lists, longest, True), shape).withColumn("turn", F.pmod(F.xxhash64("entry"), parts)).withColumn("part", each)
+    read = searched.mapInArrow(assign(lists, longest, reads), shape).withColumn("turn", F.pmod(F.xxhash64("entry"), parts)).withColumn("part", each)
     # Both sides are dealt out by the keys' hashes, which depend on their types.
     cell = [F.col(name).cast("long").alias(name) for name in ("list", "part", "turn")]
     found = held.groupBy(*cell).cogroup(read.groupBy(*cell)).applyInArrow(search(most + 1), "query long, entry long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    found = found.groupBy("query", "entry").agg(F.max("score").alias("score")).join(entries.select("entry", "ids"), "entry")
+    # An entry is its own smallest key, so no key of a later entry can come before those of the best ones.
+    first = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "entry"))
+    found = found.groupBy("query", "entry").agg(F.max("score").alias("score")).withColumn("place", first).where(F.col("place") <= most + 1)
+    found = found.join(entries.select("entry", "ids"), "entry")
     found = found.select("query", "score", F.explode("ids").alias("vec_id")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most + 1)
     answers = asked.select(F.col("vec_id").alias("query_id"), F.col("entry").alias("query")).join(found.drop("rank"), "query").where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,17 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert set(found) == set(range(0, 600, 20)) and hits >= 0.9 * 5 * 30
 
 
+def test_nearest_vectors_are_found_where_many_lists_are_near(spark):
+    values = np.random.default_rng(7).normal(size=(20_000, 128))
+    table = pa.table({"vec_id": np.arange(len(values)), "embedding": pa.FixedSizeListArray.from_arrays(values.ravel(), 128).cast(pa.list_(pa.float64()))})
+    vectors = spark.createDataFrame(table)
+    found = defaultdict(set)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = sum(len(found[i] & set(np.argsort(-(values @ values[i]))[:11].tolist()) - {i}) for i in range(0, 20_000, 100))
+    assert hits >= 0.98 * 10 * 200
+
+
 def test_preferences_share_the_longest_beginning(spark):
     turns = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "more"), (3, "assistant", "good")]
     rows = [(1, "chosen", *t) for t in turns] + [(1, "rejected", *t) for t in turns[:3]] + [(1, "rejected", 3, "assistant", "bad"), (2, "chosen", 0, None, None)]
