@@ -135,9 +135,9 @@ def windows(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed windows."""
-    return packed(table(spark, data_dir, "documents"))
+    return packed(table(spark, data_dir, "documents"), keep_ids=False).drop("ids")
 
 
-def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pack ``docs``; the rank file defaults to the one in the TOKENIZER_DIR folder."""
-    return pack(pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.tiktoken"))).drop("ids")
+def packed(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Pack ``docs`` into pieces with their token ids; the rank file defaults to the one in the TOKENIZER_DIR folder."""
+    return pack(pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import language_model, mixing, near_duplicates, neighbours, packing, personal_data, preferences, quality, token_files, toxicity
 from sluice.llm.common import tokenizer_file
 from sluice.llm.components import components
@@ -95,6 +96,12 @@ def test_packing_is_whole_and_tight(docs):
     assert {len(r.ids) for r in packing.windows(packing.pack(cut)).collect()} == {sum(n for _, n in parts) for parts in windows.values()}
 
 
+def test_prepared_corpus_holds_its_token_ids(spark, docs):
+    rows = corpus_pipeline.pack_windows(spark, docs, "").collect()
+    assert sum(r.length for r in rows) == sum(len(r.ids) for r in rows) > 0
+    assert all(zlib.crc32(np.array(r.ids, "<u4")) == r.ids_crc32 for r in rows)
+
+
 def test_fullest_window_matches_brute_force():
     chosen = random.Random(6)
     for _ in range(50):
