@@ -7,9 +7,9 @@ if either lies too far from its reference in Jensen-Shannon distance (0: equal,
 in common).  Short texts have ragged histograms, so words are only compared from 100 words.
 Repetition and length rules apply to all.
 
-References are kept for the 200 languages with most documents, which bounds the table that
-is broadcast; other languages and documents without one are compared with all documents
-together.  Null and empty texts have no words and go.  Repeated rows are judged alike.
+Every language has its references; documents without a language are compared with all
+documents together.  Null and empty texts have no words and go.  Repeated rows are judged
+alike.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.31
 COMMON_WORDS = 24
 COMMON_LENGTH = 5
-LANGUAGES = 200
+#: References of up to this many languages, about 1 KB each, are sent to every executor; more are joined by a shuffle.
+SENT_LANGUAGES = 5000
 #: Character classes, counted in this order; the rest is the last class.
 CLASSES = ["[a-z]", f"[{SPACES}]", "[A-Z]", "[0-9]", r"[^\x00-\x7F]", r"[.,;:'\"?()-]"]
 
@@ -88,14 +89,14 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def references(docs: DataFrame) -> DataFrame:
-    """``(lang, characters, common, shares)`` of each large language, and of all documents under a null language."""
+    """``(lang, characters, common, shares)`` of each language, and of all documents under a null language."""
     text = F.coalesce(F.col("text"), F.lit(""))
     names = [f"class_{i}" for i in range(len(CLASSES) + 1)]
     rows = docs.select("lang", text.alias("text"), character_counts(text).alias("characters"))
     sums = [F.sum(F.col("characters")[i]).alias(name) for i, name in enumerate(names)]
-    totals = rows.groupBy("lang").agg(F.count("*").alias("docs"), *sums, F.sum(F.regexp_count("text", F.lit(WORD))).alias("n_words"))
+    totals = rows.groupBy("lang").agg(*sums, F.sum(F.regexp_count("text", F.lit(WORD))).alias("n_words"))
     totals = settled(totals)
-    totals = settled(totals.where("lang is not null").orderBy(F.desc("docs"), "lang").limit(LANGUAGES).union(totals.groupBy(F.lit(None).cast("string")).agg(*(F.sum(c) for c in totals.columns[1:]))))
+    totals = settled(totals.where("lang is not null").union(totals.groupBy(F.lit(None).cast("string")).agg(*(F.sum(c) for c in totals.columns[1:]))))
     short = F.explode(F.regexp_extract_all(text, F.lit(f"(?<![^{SPACES}])[^{SPACES}]{{1,{COMMON_LENGTH}}}(?![^{SPACES}])"), F.lit(0)))
     words = settled(docs.select("lang", short.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")))
     words = words.where("lang is not null").union(words.groupBy(F.lit(None).cast("string"), "word").agg(F.sum("n")))
@@ -117,10 +118,12 @@ def distance(one: Column, other: Column) -> Column:
 
 def judged(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, lang)`` with the figures, both distances, ``base_failed`` and ``kept``."""
-    known = references(docs)
+    known = settled(references(docs))
     all_docs = known.where("lang is null").drop("lang").select(*(F.col(c).alias(f"all_{c}") for c in ("characters", "common", "shares")))
     named = known.where("lang is not null").select("lang", *(F.col(c).alias(f"own_{c}") for c in ("characters", "common", "shares")))
-    rows = described(docs).join(F.broadcast(named), "lang", "left").join(F.broadcast(all_docs), F.lit(True), "left")
+    if named.count() <= SENT_LANGUAGES:
+        named = F.broadcast(named)
+    rows = described(docs).join(named, "lang", "left").join(F.broadcast(all_docs), F.lit(True), "left")
     for c in ("characters", "common", "shares"):
         rows = rows.withColumn(f"ref_{c}", F.coalesce(f"own_{c}", f"all_{c}"))
     places = F.filter(F.transform("words", lambda w: F.array_position("ref_common", w).cast("int")), lambda at: at > 0)

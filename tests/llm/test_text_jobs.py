@@ -196,6 +196,14 @@ def test_quality_figures(spark, docs):
         assert (found[r.doc_id].n_words, found[r.doc_id].n_repeat_words) == (len(words), len(repeated))
 
 
+@pytest.mark.parametrize("sent", [0, 5000])
+def test_quality_compares_each_language_with_itself(spark, monkeypatch, sent):
+    monkeypatch.setattr(quality, "SENT_LANGUAGES", sent)
+    rows = [(i, prose(i, 150), f"l{i // 2}") for i in range(400)] + [(400, prose(400, 150)[::-1], "rare"), (401, prose(401, 150)[::-1], None)]
+    kept = {r.doc_id for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert 400 in kept and 401 not in kept
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     values = np.random.default_rng(2).normal(size=(600, 8))
     values[100:400] = values[100]
