@@ -44,3 +44,16 @@ def settled(df: DataFrame) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to the TOKENIZER_DIR environment variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def whole_vectors(vectors: DataFrame, width: int | None = None) -> DataFrame:
+    """``(vec_id, point)`` with each component times 1,024, rounded down to a whole number.
+
+    Leaves out vectors that are null, hold null, non-finite or huge components (131,072 or more), or have
+    another number of dimensions than ``width``, which defaults to the most frequent one.
+    """
+    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 131_072))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(usable).where(F.size("vector") > 0)
+    if width is None:
+        width = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
+    return rows.where(F.size("vector") == width).select("vec_id", F.transform("vector", lambda x: F.floor(1024 * x)).alias("point"))
