@@ -17,6 +17,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ from sluice.plans.model import OUTLET_ATTRIBUTES, Model
 from sluice.session import ensure_settings, output_root
 
 RUN_SCHEMA = "run_id bigint, started_at timestamp, finished_at timestamp, status string, data_path string"
+#: Tables written at the same time; Spark shares its tasks among them.
+WRITERS = 6
 RUNNING, SUCCESS, FAILED, INGESTED = "RUNNING", "SUCCESS", "FAILED", "INGESTED"
 
 
@@ -51,15 +56,18 @@ def latest_runs(spark: SparkSession, out: str) -> DataFrame:
     return runs.groupBy("run_id").agg(F.max_by(row, final_first).alias("r")).select("r.*")
 
 
-def latest_status(spark: SparkSession, out: str) -> tuple[int | None, str | None]:
-    """Id and status of the most recent run."""
-    row = latest_runs(spark, out).orderBy(F.col("run_id").desc()).limit(1).collect()
+def latest_status(spark: SparkSession, out: str, data_dir: str | None = None) -> tuple[int | None, str | None]:
+    """Id and status of the most recent run, of those over ``data_dir`` if it is given."""
+    runs = latest_runs(spark, out)
+    if data_dir is not None:
+        runs = runs.filter(F.col("data_path") == data_dir)
+    row = runs.orderBy(F.col("run_id").desc()).limit(1).collect()
     return (row[0]["run_id"], row[0]["status"]) if row else (None, None)
 
 
-def published_run(spark: SparkSession, out: str) -> int:
+def published_run(spark: SparkSession, out: str, data_dir: str | None = None) -> int:
     """The run whose tables are served: the latest run, which must have succeeded."""
-    run_id, status = latest_status(spark, out)
+    run_id, status = latest_status(spark, out, data_dir)
     if status != SUCCESS:
         raise RuntimeError("metrics are unavailable until the latest build run succeeds")
     return run_id
@@ -81,11 +89,20 @@ def _record(spark: SparkSession, out: str, run_id: int, started: dt.datetime, st
     spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path(out))
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+def _publish(spark: SparkSession, folder: str, tables: dict[str, Callable[[], DataFrame]], partitions: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Write tables that do not depend on each other side by side, and read them back by name."""
+
+    def written(name: str) -> DataFrame:
+        df = tables[name]()
+        writer = df.write.mode("overwrite")
+        if name in (partitions or {}):
+            writer = writer.partitionBy(partitions[name])
+        writer.parquet(f"{folder}/{name}")
+        # A table without rows leaves no file to take a schema from.
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return dict(zip(tables, pool.map(written, tables)))
 
 
 def run_build(spark: SparkSession, data_dir: str, out: str | None = None, ingest_only: bool = False) -> DataFrame:
@@ -105,15 +122,12 @@ def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_onl
     run_dir = f"{out}/runs/{run_id}"
     t = m.tables
     # Raw tables, quarantine and file audit.
-    for c in FEEDS.values():
-        _write(m.accepted(c), f"{run_dir}/raw/{c.name}", c.partition)
-        m.quarantined(c).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/quarantine")
-        m.file_audit(c).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/files")
-    # A feed without accepted rows leaves no file to take a schema from.
-    raw = {c.feed: spark.read.schema(m.accepted(c).schema).parquet(f"{run_dir}/raw/{c.name}") for c in FEEDS.values()}
-    counts = spark.createDataFrame(
-        [(c.feed, raw[c.feed].count()) for c in FEEDS.values()], "feed string, accepted_rows bigint"
-    )
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(m.validated, FEEDS.values()))
+    for name, rows in (("quarantine", m.all_quarantined()), ("files", m.all_audits())):
+        rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/{name}")
+    raw = _publish(spark, f"{run_dir}/raw", {c.name: partial(m.accepted, c) for c in FEEDS.values()}, {c.name: c.partition for c in FEEDS.values()})
+    counts = _union([raw[c.name].agg(F.count("*").alias("accepted_rows")).select(F.lit(c.feed).alias("feed"), "accepted_rows") for c in FEEDS.values()])
     checks = quality.reference_integrity(t["uom_factors"], t["warehouses"], t["fiscal_days"], t["manifest_files"], counts)
     if not checks.isEmpty():
         return FAILED
@@ -121,48 +135,37 @@ def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_onl
         return INGESTED
 
     # Staging, history and facts over the written raw tables.
-    staged = {}
-    for c in FEEDS.values():
-        staged[c.feed] = dedup.staged_rows(raw[c.feed], c.key)
-        _write(staged[c.feed], f"{run_dir}/staged/{c.name}")
-    staged = {c.feed: spark.read.parquet(f"{run_dir}/staged/{c.name}") for c in FEEDS.values()}
-    history = cdc.scd2_history(staged[OUTLETS.feed], "outlet_code", OUTLET_ATTRIBUTES)
-    _write(history, f"{run_dir}/outlet_history")
-    history = spark.read.parquet(f"{run_dir}/outlet_history")
-    _write(cdc.scd2_current(history), f"{run_dir}/current_outlets")
-    _write(cdc.cdc_latest(staged[PRODUCTS.feed], "sku_code"), f"{run_dir}/current_products")
-    products = spark.read.parquet(f"{run_dir}/current_products")
-    orders = facts.comparable_order_value(cdc.cdc_latest_with_tombstones(staged[ORDERS.feed], "order_number"))
-    _write(orders, f"{run_dir}/current_orders")
-    sales = facts.sales_lines(staged[POS.feed], t["uom_factors"], history, products)
-    _write(sales, f"{run_dir}/sales_lines", "business_date")
-    sales = spark.read.parquet(f"{run_dir}/sales_lines")
-    readings = facts.telemetry_readings(staged[TELEMETRY.feed], dict(TELEMETRY.vendor_units))
-    _write(readings, f"{run_dir}/telemetry_readings", "reading_date")
-    readings = spark.read.parquet(f"{run_dir}/telemetry_readings")
-    scans = facts.localize_scans(staged[WMS.feed], t["warehouses"])
-    _write(scans, f"{run_dir}/scan_events_localized")
-    scans = spark.read.parquet(f"{run_dir}/scan_events_localized")
+    staged = _publish(spark, f"{run_dir}/staged", {c.name: partial(dedup.staged_rows, raw[c.name], c.key) for c in FEEDS.values()})
+    done = _publish(spark, run_dir, {
+        "outlet_history": lambda: cdc.scd2_history(staged[OUTLETS.name], "outlet_code", OUTLET_ATTRIBUTES),
+        "current_products": lambda: cdc.cdc_latest(staged[PRODUCTS.name], "sku_code"),
+        "current_orders": lambda: facts.comparable_order_value(cdc.cdc_latest_with_tombstones(staged[ORDERS.name], "order_number")),
+        "telemetry_readings": lambda: facts.telemetry_readings(staged[TELEMETRY.name], dict(TELEMETRY.vendor_units)),
+        "scan_events_localized": lambda: facts.localize_scans(staged[WMS.name], t["warehouses"]),
+        "key_conflicts": lambda: _union([dedup.key_conflicts(raw[c.name], c.key, c.name) for c in FEEDS.values() if c.key]),
+    }, {"telemetry_readings": "reading_date"})
+    history = done["outlet_history"]
+    done |= _publish(spark, run_dir, {
+        "current_outlets": lambda: cdc.scd2_current(history),
+        "sales_lines": lambda: facts.sales_lines(staged[POS.name], t["uom_factors"], history, done["current_products"]),
+    }, {"sales_lines": "business_date"})
 
     # Marts.
+    sales, readings = done["sales_lines"], done["telemetry_readings"]
     audit = spark.read.parquet(f"{out}/audit/files").filter(F.col("run_id") == run_id).drop("run_id")
-    tables = {
-        "sales_daily": marts.sales_daily(sales),
-        "cold_chain_daily": marts.cold_chain_daily(readings),
-        "warehouse_cycles": marts.warehouse_cycles(scans),
-        "feed_completeness": marts.feed_completeness(audit, t["manifest_files"], t["fiscal_days"]),
-        "key_conflicts": _union([dedup.key_conflicts(raw[c.feed], c.key, c.name) for c in FEEDS.values() if c.key]),
-    }
-    for name, df in tables.items():
-        _write(df, f"{run_dir}/{name}")
-    done = {name: spark.read.parquet(f"{run_dir}/{name}") for name in tables}
-    _write(marts.gateway_gaps(readings, t["fiscal_days"], done["feed_completeness"]), f"{run_dir}/gateway_gaps")
-    _write(marts.sales_anomalies(done["sales_daily"]), f"{run_dir}/sales_anomalies")
-    bridge = marts.finance_bridge(raw[POS.feed], dedup.dedup_exact(raw[POS.feed]), staged[POS.feed], sales, t["finance_weekly"], t["fiscal_days"])
-    _write(bridge, f"{run_dir}/finance_bridge")
-    bridge = spark.read.parquet(f"{run_dir}/finance_bridge")
+    done |= _publish(spark, run_dir, {
+        "sales_daily": lambda: marts.sales_daily(sales),
+        "cold_chain_daily": lambda: marts.cold_chain_daily(readings),
+        "warehouse_cycles": lambda: marts.warehouse_cycles(done["scan_events_localized"]),
+        "feed_completeness": lambda: marts.feed_completeness(audit, t["manifest_files"], t["fiscal_days"]),
+        "finance_bridge": lambda: marts.finance_bridge(raw[POS.name], dedup.dedup_exact(raw[POS.name]), staged[POS.name], sales, t["finance_weekly"], t["fiscal_days"]),
+    })
+    _publish(spark, run_dir, {
+        "gateway_gaps": lambda: marts.gateway_gaps(readings, t["fiscal_days"], done["feed_completeness"]),
+        "sales_anomalies": lambda: marts.sales_anomalies(done["sales_daily"]),
+    })
     violations = quality.invariant_violations(
-        sales, history, done["warehouse_cycles"], bridge, done["cold_chain_daily"], done["sales_daily"]
+        sales, history, done["warehouse_cycles"], done["finance_bridge"], done["cold_chain_daily"], done["sales_daily"]
     )
     return FAILED if not violations.isEmpty() else SUCCESS
 
@@ -175,17 +178,23 @@ def _union(frames):
 
 
 class Published:
-    """The tables of the latest successful run, by name."""
+    """The tables of the latest run, by name; refuses to open unless that run succeeded.
+
+    With ``data_dir`` only runs over that input count, and the first use builds it if none was recorded.
+    """
 
-    def __init__(self, spark: SparkSession, out: str | None = None):
+    def __init__(self, spark: SparkSession, out: str | None = None, data_dir: str | None = None):
         self.spark = spark
         self.out = (out or output_root(spark)).rstrip("/")
-        self.run_id = published_run(spark, self.out)
+        if data_dir is not None and latest_status(spark, self.out, data_dir)[0] is None:
+            run_build(spark, data_dir, self.out)
+        self.run_id = published_run(spark, self.out, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/runs/{self.run_id}/{name}")
 
     def audit(self) -> DataFrame:
+        """The file audit of the served run."""
         return self.spark.read.parquet(f"{self.out}/audit/files").filter(F.col("run_id") == self.run_id).drop("run_id")
 
 
@@ -198,8 +207,8 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and audit all feeds without models; the run is recorded as INGESTED."""
-    return run_build(spark, data_dir, ingest_only=True)
+    """Load and audit all feeds without models, in a folder of its own; the run is recorded as INGESTED."""
+    return run_build(spark, data_dir, own_folder(spark, "ingest-only"), ingest_only=True)
 
 
 def build_run_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,29 @@
 """The KPI catalogue: parameter checks, the run gate, capped results and exports.
 
-``kpi_request`` is the serving entry point: it checks the parameters, resolves
-a catalogue metric, refuses to serve unless the latest build run succeeded,
-runs the KPI over the published tables and returns at most ``limit`` rows
-plus a truncation flag.
+Every KPI is served from the published tables of a build, and refused unless the
+latest build run over the same input succeeded.  An input that was never built is
+built on first use.  ``execute`` also checks the parameters and returns at most
+``limit`` rows plus a truncation flag.
+
+The ``kpi_*`` jobs take the whole calendar as the date range, all channels and
+warehouses, ``as_of`` the day after the range, and the smallest transaction id as
+the trace key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import kpis, quality
+from sluice.operators import excursions, kpis, quality
 from sluice.plans import build
-from sluice.plans.jobs import first_transaction, model
-from sluice.session import output_root
+from sluice.session import ensure_settings, output_root
+from sluice.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -27,7 +33,7 @@ class Metric:
     limitation: str = ""
 
 
-# The catalogue of metrics; the last two lack the data they would need.
+# The catalogue of metrics.
 CATALOGUE = {
     m.metric_id: m
     for m in (
@@ -43,8 +49,8 @@ CATALOGUE = {
         Metric("gateway"),
         Metric("anomalies"),
         Metric("trace"),
-        Metric("trips", False, "no trip or carrier mapping in the feeds"),
-        Metric("service", False, "no delivery completion evidence in the feeds"),
+        Metric("trips"),
+        Metric("service", False, "requested dates are not yet compared with deliveries"),
     )
 }
 
@@ -87,20 +93,31 @@ def run_metric(metric_id: str, t, p: Parameters) -> DataFrame:
         "gateway": lambda: kpis.kpi_gateway_gaps(t["gateway_gaps"], p.start, p.end),
         "anomalies": lambda: kpis.kpi_anomalies(t["sales_anomalies"], p.start, p.end, p.channel),
         "trace": lambda: kpis.kpi_trace(t["sales_lines"], p.lookup_key),
+        "trips": lambda: excursions.carrier_trip_excursions(
+            t["telemetry_readings"], t["reefer_trips"].where(F.to_date("departed_at").between(p.start, p.end)), t["carrier_master"]
+        ),
     }[metric_id]()
 
 
+#: Tables that builds read but do not publish.
+INPUTS = ("fiscal_days", "reefer_trips", "carrier_master")
+
+
 class PublishedTables:
-    """Published run tables plus the lookups of the build's input folder."""
+    """Tables of the latest successful run over ``data_dir``, plus the lookups of that input."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str | None = None):
-        self.published = build.Published(spark, out)
-        self.inputs = model(spark, data_dir).tables
+        self.published = build.Published(ensure_settings(spark), out, data_dir)
+        self.inputs = Tables(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "fiscal_days":
-            return self.inputs[name]
-        return self.published[name]
+        return self.inputs[name] if name in INPUTS else self.published[name]
+
+    def whole_calendar(self) -> Parameters:
+        """Parameters for every day of the calendar and the smallest transaction."""
+        days = self["fiscal_days"].agg(F.min("calendar_date").alias("first"), F.max("calendar_date").alias("last")).first()
+        first = self["sales_lines"].agg(F.min("txn_id").alias("txn_id")).first()
+        return parameters(days["first"], days["last"], lookup_key=first["txn_id"] or "")
 
 
 def execute(spark: SparkSession, data_dir: str, metric_id: str, params: Parameters, limit: int = kpis.MAX_ROWS, out: str | None = None):
@@ -111,34 +128,47 @@ def execute(spark: SparkSession, data_dir: str, metric_id: str, params: Paramete
     return kpis.bounded_result(run_metric(metric_id, tables, params), limit)
 
 
-def _whole_calendar(spark: SparkSession, data_dir: str) -> Parameters:
-    m = model(spark, data_dir)
-    start, end = m.calendar_bounds()
-    return parameters(start, end, lookup_key=first_transaction(m) or "")
+def _kpi(metric_id: str, doc: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        tables = PublishedTables(spark, data_dir)
+        return run_metric(metric_id, tables, tables.whole_calendar())
 
+    job.__name__, job.__doc__ = f"kpi_{metric_id}", doc
+    return job
 
-def kpi_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build into a folder of its own and serve the sales metric for the whole calendar from there.
 
-    Returns the capped rows with a ``truncated`` column.
-    """
-    out = build.own_folder(spark, "kpi-request")
-    build.run_build(spark, data_dir, out)
-    rows, flag = execute(spark, data_dir, "sales", parameters(*model(spark, data_dir).calendar_bounds()), out=out)
+kpi_sales = _kpi("sales", "Sales and basket counts by channel.")
+kpi_fiscal_sales = _kpi("fiscal_sales", "Gross sales by channel for the last complete fiscal quarter.")
+kpi_units = _kpi("units", "Confirmed units in eaches by channel.")
+kpi_finance = _kpi("finance", "Published against corrected weekly sales.")
+kpi_cold = _kpi("cold", "Monthly excursion rate by telemetry vendor.")
+kpi_cycles = _kpi("cycles", "Median minutes from stage to dispatch per warehouse.")
+kpi_outlet_channel_changes = _kpi("outlets", "Outlets that changed their channel.")
+kpi_orders = _kpi("orders", "Live orders by source system.")
+kpi_completeness = _kpi("completeness", "Feed partitions with their completeness.")
+kpi_gateway_gaps = _kpi("gateway", "Days on which a gateway was silent.")
+kpi_anomalies = _kpi("anomalies", "Unusual sales days of each channel.")
+kpi_trace = _kpi("trace", "Every line of one transaction, with its source file and row.")
+carrier_trip_excursions = _kpi("trips", "Share of observed chilled trips that got too warm, by month and carrier.")
+
+
+def _flagged(rows: DataFrame, flag: DataFrame) -> DataFrame:
     return rows.crossJoin(F.broadcast(flag.select("truncated")))
 
 
+def kpi_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales metric for the whole calendar as a client would request it: capped, with a ``truncated`` column."""
+    return _flagged(*execute(spark, data_dir, "sales", PublishedTables(spark, data_dir).whole_calendar()))
+
+
 def bounded_kpi_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness KPI over the whole calendar, capped at 5,000 rows with a truncation flag."""
-    m = model(spark, data_dir)
-    start, end = m.calendar_bounds()
-    rows, flag = kpis.bounded_result(kpis.kpi_completeness(m.feed_completeness(), start, end))
-    return rows.crossJoin(F.broadcast(flag.select("truncated")))
+    return _flagged(*execute(spark, data_dir, "completeness", PublishedTables(spark, data_dir).whole_calendar()))
 
 
 def export_result(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a KPI result as CSV with a header, or as JSON lines."""
-    writer = df.coalesce(1).write.mode("overwrite")
+    """Write a KPI result as CSV with a header, or as JSON lines, in as many files as it has partitions."""
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":
@@ -149,75 +179,37 @@ def export_result(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
 def export_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the units KPI for the whole calendar as CSV and read the file back."""
-    m = model(spark, data_dir)
-    start, end = m.calendar_bounds()
-    df = kpis.kpi_units(m.sales_daily(), start, end)
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{output_root(spark)}/exports/units-{stamp}"
-    export_result(df, path, "csv")
+    path = f"{output_root(spark)}/exports/units-{uuid.uuid4().hex}"
+    export_result(kpi_units(spark, data_dir), path, "csv")
     return spark.read.option("header", True).csv(path)
 
 
 def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verification report as ``section, item`` rows, item being JSON.
+    """What the served build holds, as ``section, item`` rows, item being JSON.
 
-    Sections: the latest build run, ingest summary, sales coverage, gateway gaps,
-    completeness counts, deletions, cycle statuses, cold-chain impact, sales
-    totals, and one run per supported KPI with its full row count.
+    Sections: the build run, ingest summary, sales coverage, gateway gaps, completeness counts, deletions,
+    cycle statuses, cold-chain impact, sales totals, and one run per supported KPI with its full row count.
     """
-    m = model(spark, data_dir)
-    start, end = m.calendar_bounds()
-    sales = m.sales()
-    latest = build.latest_runs(spark, output_root(spark)).orderBy(F.col("run_id").desc()).limit(1)
+    t = PublishedTables(spark, data_dir)
+    sales, run = t["sales_lines"], t.published
     sections = {
-        "run": latest.select("run_id", "status"),
-        "files": quality.ingest_summary(m.all_audits()),
+        "run": build.latest_runs(spark, run.out).filter(F.col("run_id") == run.run_id).select("run_id", "status"),
+        "files": quality.ingest_summary(run.audit()),
         "coverage": quality.sales_coverage_summary(sales),
-        "gateway_gaps": m.gateway_gaps(),
-        "completeness": quality.status_distribution(m.feed_completeness(), "completeness_status", "partitions"),
-        "deleted_orders": quality.deletion_summary(m.current_orders()),
-        "cycles": quality.status_distribution(m.warehouse_cycles(), "cycle_status", "order_warehouse_days"),
-        "cold_chain": quality.normalization_impact(m.readings()),
+        "gateway_gaps": t["gateway_gaps"],
+        "completeness": quality.status_distribution(t["feed_completeness"], "completeness_status", "partitions"),
+        "deleted_orders": quality.deletion_summary(t["current_orders"]),
+        "cycles": quality.status_distribution(t["warehouse_cycles"], "cycle_status", "order_warehouse_days"),
+        "cold_chain": quality.normalization_impact(t["telemetry_readings"]),
         "sales": sales.agg(
             F.count(F.lit(1)).alias("distinct_lines"),
             F.sum("gross_sales_inr").alias("gross_sales_inr"),
             F.sum("net_sales_inr").alias("net_sales_inr"),
         ),
     }
-    p = parameters(start, end, lookup_key=first_transaction(m) or "")
-    tables = _ModelTables(m)
+    p = t.whole_calendar()
     for metric_id, metric in CATALOGUE.items():
         if metric.supported:
-            sections[f"kpi:{metric_id}"] = run_metric(metric_id, tables, p).agg(F.count("*").alias("row_count"))
-    frames = [
-        df.select(F.lit(name).alias("section"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("item"))
-        for name, df in sections.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-class _ModelTables:
-    """Model stages under their published table names."""
-
-    def __init__(self, m):
-        self.m = m
-
-    def __getitem__(self, name: str) -> DataFrame:
-        stages = {
-            "sales_daily": self.m.sales_daily,
-            "sales_lines": self.m.sales,
-            "finance_bridge": self.m.finance_bridge,
-            "cold_chain_daily": self.m.cold_chain_daily,
-            "warehouse_cycles": self.m.warehouse_cycles,
-            "outlet_history": self.m.outlet_history,
-            "current_orders": self.m.current_orders,
-            "feed_completeness": self.m.feed_completeness,
-            "gateway_gaps": self.m.gateway_gaps,
-            "sales_anomalies": self.m.sales_anomalies,
-        }
-        if name in stages:
-            return stages[name]()
-        return self.m.tables[name]
+            sections[f"kpi:{metric_id}"] = run_metric(metric_id, t, p).agg(F.count("*").alias("row_count"))
+    frames = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*")).alias("item")) for name, df in sections.items()]
+    return reduce(DataFrame.unionByName, frames)

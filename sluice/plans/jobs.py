@@ -1,10 +1,7 @@
 """Runnable jobs: each takes ``(spark, data_dir)`` and returns the job's DataFrame.
 
-``data_dir`` holds the landed tables as ``<name>.parquet``.  KPI jobs run with
-the catalogue defaults: the whole calendar as the date range, all channels and
-warehouses, ``as_of`` the day after the range, and the smallest transaction id
-as the trace key.  Parameterised versions live in ``sluice.operators.kpis``
-and ``sluice.plans.catalog``.
+``data_dir`` holds the landed tables as ``<name>.parquet``.  KPIs are served from
+published builds by ``sluice.plans.catalog``.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import kpis, quality
+from sluice.operators import excursions, kpis, quality
 from sluice.operators.contracts import FEEDS, ORDERS, OUTLETS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
 from sluice.operators.validate import contract_columns
 from sluice.plans.model import OUTLET_ATTRIBUTES, Model
@@ -237,114 +234,39 @@ def finance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir).finance_bridge()
 
 
-# KPIs with catalogue defaults ----------------------------------------------------------------
+# Approximate figures ---------------------------------------------------------------------------
 
 
 def _range(m: Model) -> tuple[dt.date, dt.date]:
     return m.calendar_bounds()
 
 
-def kpi_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and basket counts by channel over the whole calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_sales(m.sales_daily(), m.sales(), start, end)
-
-
-def kpi_fiscal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross by channel for the last complete fiscal quarter before the day after the calendar."""
-    m = model(spark, data_dir)
-    _, end = _range(m)
-    return kpis.kpi_fiscal_sales(m.sales_daily(), m.tables["fiscal_days"], end + dt.timedelta(days=1))
-
-
-def kpi_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed units in eaches by channel over the whole calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_units(m.sales_daily(), start, end)
-
-
-def kpi_finance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge rows with week endings inside the calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_finance(m.finance_bridge(), start, end)
-
-
-def kpi_cold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly excursion rate by vendor over the whole calendar."""
+def approx_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct baskets by channel over the whole calendar."""
     m = model(spark, data_dir)
     start, end = _range(m)
-    return kpis.kpi_cold(m.cold_chain_daily(), start, end)
+    return kpis.approx_basket_counts(m.sales(), start, end)
 
 
-def kpi_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median cycle minutes per warehouse over the whole calendar."""
+def approx_cycle_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median cycle minutes per warehouse over the whole calendar."""
     m = model(spark, data_dir)
     start, end = _range(m)
-    return kpis.kpi_cycles(m.warehouse_cycles(), start, end)
+    return kpis.approx_cycle_median(m.warehouse_cycles(), start, end)
 
 
-def kpi_outlet_channel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outlet channel changes dated inside the calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_outlet_channel_changes(m.outlet_history(), start, end)
+# Excursions ---------------------------------------------------------------------------------
 
 
-def kpi_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders by source system with order dates inside the calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_orders(m.current_orders(), start, end)
+def excursion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device got too warm, for how long and how hot."""
+    return excursions.excursion_episodes(model(spark, data_dir, share=False).readings())
 
 
-def kpi_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness rows of partitions dated inside the calendar."""
+def warm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose goods were aboard a chilled trip while it was too warm, for recalls and claims."""
     m = model(spark, data_dir, share=False)
-    start, end = _range(m)
-    return kpis.kpi_completeness(m.feed_completeness(), start, end)
-
-
-def kpi_gateway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gateway silent days inside the calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_gateway_gaps(m.gateway_gaps(), start, end)
-
-
-def kpi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advisory anomalies inside the calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.kpi_anomalies(m.sales_anomalies(), start, end)
-
-
-def first_transaction(m: Model) -> str | None:
-    """The smallest transaction id among the sales lines, the default trace key."""
-    row = m.sales().agg(F.min("txn_id").alias("k")).first()
-    return row["k"] if row else None
-
-
-def kpi_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the first transaction, traced to its source file and row."""
-    m = model(spark, data_dir)
-    return kpis.kpi_trace(m.sales(), first_transaction(m) or "")
-
-
-def approx_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct baskets by channel over the whole calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.approx_basket_counts(m.sales(), start, end)
-
-
-def approx_cycle_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median cycle minutes per warehouse over the whole calendar."""
-    m = model(spark, data_dir)
-    start, end = _range(m)
-    return kpis.approx_cycle_median(m.warehouse_cycles(), start, end)
+    return excursions.warm_deliveries(m.readings(), m.tables["order_deliveries"], m.tables["reefer_trips"], m.current_orders())
 
 
 # Quality and evidence ----------------------------------------------------------------------
