@@ -226,3 +226,23 @@ def quarantined_rows(validated: DataFrame, contract: FeedContract) -> DataFrame:
         F.col(ERRORS).alias("reasons"),
         F.col(PAYLOAD).alias("payload"),
     )
+
+
+def audited_files(validated: DataFrame, inventory: DataFrame) -> DataFrame:
+    """One row per landed file of ``inventory``: status, row counts (zero when rejected), version and drift."""
+    counts = validated.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("__observed"), F.count_if(F.size(ERRORS) == 0).alias("__accepted"))
+    held = lambda rows: F.when(F.col("status") == OK, F.coalesce(rows, F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    observed, accepted = held("__observed"), held("__accepted")
+    return inventory.join(counts, "file_path", "left").select(
+        F.col("file_path").alias("source_file"),
+        "feed",
+        "partition",
+        "status",
+        observed.alias("observed_rows"),
+        accepted.alias("accepted_rows"),
+        (observed - accepted).alias("rejected_rows"),
+        "bytes",
+        "schema_version",
+        "extra_columns",
+        "missing_columns",
+    )

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import excursions, kpis, quality
+from sluice.operators import cdc, dedup, excursions, kpis, quality, restatement
 from sluice.operators.contracts import FEEDS, ORDERS, OUTLETS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
 from sluice.operators.validate import contract_columns
 from sluice.plans.model import OUTLET_ATTRIBUTES, Model
@@ -269,6 +269,21 @@ def warm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.warm_deliveries(m.readings(), m.tables["order_deliveries"], m.tables["reefer_trips"], m.current_orders())
 
 
+# Restatement --------------------------------------------------------------------------------
+
+
+def sales_restatement(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Daily sales up to ``cutoff`` that read differently today than from what had landed by then.
+
+    Duplicates, conflicts and outlet versions are judged anew among the rows landed by then.
+    """
+    m = model(spark, data_dir)
+    by_then = lambda c: dedup.staged_rows(m.accepted(c).where(F.col(c.partition) <= F.lit(cutoff)), c.key)
+    history = cdc.scd2_history(by_then(OUTLETS), "outlet_code", OUTLET_ATTRIBUTES)
+    known = restatement.daily_figures(by_then(POS), history, cutoff)
+    return restatement.sales_restatement(known, restatement.daily_figures(m.staged(POS), m.outlet_history(), cutoff))
+
+
 # Quality and evidence ----------------------------------------------------------------------
 
 

@@ -16,8 +16,8 @@ from pyspark.storagelevel import StorageLevel
 
 from sluice.operators import cdc, dedup, facts, marts
 from sluice.operators.contracts import FEEDS, KEYED_FEEDS, OUTLETS, ORDERS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
-from sluice.operators.validate import ERRORS, FILE_OK, accepted_rows, quarantined_rows, validated_rows
-from sluice.sources.files import OK, file_inventory
+from sluice.operators.validate import accepted_rows, audited_files, quarantined_rows, validated_rows
+from sluice.sources.files import file_inventory
 from sluice.sources.tables import Tables
 
 OUTLET_ATTRIBUTES = (
@@ -74,32 +74,8 @@ class Model:
         return self._memo(("quarantined", c.feed), lambda: quarantined_rows(self.validated(c), c))
 
     def file_audit(self, c: FeedContract) -> DataFrame:
-        """One row per landed file: status, row counts (zero when rejected), version and drift."""
-
-        def build():
-            counts = self.validated(c).groupBy(F.col("landing_file").alias("file_path")).agg(
-                F.count(F.lit(1)).alias("__observed"),
-                F.count_if(F.size(ERRORS) == 0).alias("__accepted"),
-            )
-            inv = file_inventory(self.tables, c).join(counts, "file_path", "left")
-            ok = F.col("status") == OK
-            observed = F.when(ok, F.coalesce("__observed", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-            accepted = F.when(ok, F.coalesce("__accepted", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-            return inv.select(
-                F.col("file_path").alias("source_file"),
-                "feed",
-                "partition",
-                "status",
-                observed.alias("observed_rows"),
-                accepted.alias("accepted_rows"),
-                (observed - accepted).alias("rejected_rows"),
-                "bytes",
-                "schema_version",
-                "extra_columns",
-                "missing_columns",
-            )
-
-        return self._memo(("audit", c.feed), build)
+        """One row per landed file of a feed."""
+        return self._memo(("audit", c.feed), lambda: audited_files(self.validated(c), file_inventory(self.tables, c)))
 
     def all_audits(self) -> DataFrame:
         return self._memo("audits", lambda: _union([self.file_audit(c) for c in FEEDS.values()]))

@@ -96,16 +96,19 @@ def file_inventory(tables: Tables, contract: FeedContract) -> DataFrame:
         .groupBy(F.col(LANDING_FILE).alias("file_path"))
         .agg(F.count(F.lit(1)).alias("table_rows"))
     )
-    inv = file_columns(tables, contract).join(counts, "file_path", "left").withColumn(
-        "table_rows", F.coalesce("table_rows", F.lit(0))
-    )
+    return judged(file_columns(tables, contract).join(counts, "file_path", "left"))
+
+
+def judged(files: DataFrame) -> DataFrame:
+    """Add the status of each of ``file_columns``, of which ``table_rows`` rows have been read."""
+    files = files.withColumn("table_rows", F.coalesce("table_rows", F.lit(0)))
     rejected = (
         F.col("footer_rows").isNull()
         | F.col("columns").isNull()
         | (F.col("footer_rows") != F.col("table_rows"))
         | (F.size("missing_columns") > 0)
     )
-    return inv.withColumn("status", F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(OK)))
+    return files.withColumn("status", F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(OK)))
 
 
 def schema_drift(tables: Tables, contracts=None) -> DataFrame:
