@@ -5,17 +5,18 @@ share at least 85 % of their union are linked, and linked documents form groups.
 
 1. Equal sets are one class, so exact copies cost one comparison however many
    there are.
-2. Each of 16 trees orders the classes by six MinHash values of its own.  Classes
-   that share a long enough prefix are neighbours in that order: a region.  The
-   prefix has four values, and six where a region of four would be crowded.
+2. Each tree orders the classes by MinHash values of its own.  Classes that share a
+   long enough prefix are neighbours in that order: a region.  Prefixes have four
+   values in 16 trees.  Where a region would be crowded they have six, in 25 trees.
 3. Every region is compared on full shingle sets.  A region that is still large
-   is cut into blocks, and each pair of blocks is compared in a task of its own,
-   so no candidate is left out and no task holds an unbounded group.  A task
-   returns one link per document, not one per pair.
+   is cut into blocks, and each is compared with itself and with the region's first
+   document.  Only documents that are not reached so meet the other blocks, each
+   pair of blocks in a task of its own.  No candidate is left out, and no task holds
+   an unbounded group.  A task returns one link per document, not one per pair.
 4. Connected components of the links are the groups.
 
 Two documents at exactly 85 % share a given prefix of four with a probability of
-0.52, and miss all 16 trees with one of 0.00001 (0.0005 in crowded regions).
+0.52, and of six with one of 0.38.  Either way they miss all trees with one of 0.00001.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows without
 a key are never linked.  Repeated rows are copies of one another.
@@ -36,11 +37,13 @@ from sluice.llm.components import components
 
 SHINGLE = 5
 LINKED_PERCENT = 85
-TREES, SHALLOW, DEEP = 16, 4, 6
+TREES, SHALLOW = 16, 4
+#: Crowded regions are told apart by longer prefixes, which fewer pairs share, and so take more trees for the same chance.
+DEEP_TREES, DEEP = 25, 6
 CROWDED = 512
 BLOCK_SHINGLES = 1_000_000
 _RANDOM = np.random.default_rng(7)
-HASHES = _RANDOM.integers(0, 2**64, TREES * DEEP, np.uint64) | np.uint64(1)
+HASHES = _RANDOM.integers(0, 2**64, DEEP_TREES * DEEP, np.uint64) | np.uint64(1)
 PLACES = _RANDOM.integers(0, 2**64, max(SHINGLE, DEEP), np.uint64) | np.uint64(1)
 
 
@@ -59,9 +62,9 @@ def prefixes(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.full(len(HASHES), np.uint64(2**64 - 1))
     for start in range(0, len(found), 2048):
         np.minimum(lowest, (found[start : start + 2048, None] * HASHES).min(0), out=lowest)
-    values = lowest.reshape(TREES, DEEP) * PLACES[:DEEP]
+    values = lowest.reshape(DEEP_TREES, DEEP) * PLACES[:DEEP]
     values ^= values >> np.uint64(29)
-    return values[:, :SHALLOW].sum(1).view(np.int64), values.sum(1).view(np.int64)
+    return values[:TREES, :SHALLOW].sum(1).view(np.int64), values.sum(1).view(np.int64)
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +92,7 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def links_in_cell(cell: pa.Table) -> pa.Table:
     """Compare all sets of a cell and link each document with the smallest one it reaches there."""
+    cell = cell.take(np.unique(cell["node"].to_numpy(), return_index=True)[1])
     nodes = cell["node"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in cell["found"].to_pylist()]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -111,26 +115,59 @@ def links_in_cell(cell: pa.Table) -> pa.Table:
         before = lowest
         lowest = np.where(linked, lowest, np.iinfo(np.int64).max).min(1)
     other = lowest != nodes
-    return pa.table({"a": nodes[other], "b": lowest[other]})
+    return pa.table({"region": cell["region"].filter(pa.array(other)), "a": nodes[other], "b": lowest[other]})
 
 
 def regions(classes: DataFrame) -> DataFrame:
-    """``(node, cells)``: the cells in which each class has to be compared with its neighbours."""
+    """``(node, region, own, blocks, first)``: which classes are neighbours in some tree, in blocks of bounded size.
+
+    ``first`` is the region's smallest node.
+    """
     trees = classes.select("node", "n_shingles", F.explode(F.arrays_zip("short", "long")).alias("key")).select("node", "n_shingles", "key.*")
-    near = trees.groupBy("short").agg(F.count("*").alias("size")).where("size > 1")
-    depth = F.when(F.col("size") <= CROWDED, F.col("short")).otherwise(F.col("long")).alias("region")
-    near = settled(trees.join(near, "short").select("node", "n_shingles", depth))
-    found = near.groupBy("region").agg(
+    near = trees.groupBy("short").agg(F.count("*").alias("size")).where("size > 1 and short is not null")
+    crowded = F.col("size") > CROWDED
+    shared = settled(trees.join(near, "short").select("node", "n_shingles", crowded.alias("crowded"), F.when(crowded, F.col("long")).otherwise(F.col("short")).alias("region")))
+    more = trees.where("short is null").join(shared.where("crowded").select("node").distinct(), "node", "left_semi").select("node", "n_shingles", F.col("long").alias("region"))
+    shared = shared.drop("crowded").union(more)
+    found = shared.groupBy("region").agg(
         F.count("*").alias("size"),
+        F.min("node").alias("first"),
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
         F.ceil(F.greatest(F.count("*") / CROWDED, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
     )
     # Several trees often gather the same documents; these are compared once.
-    found = found.where("size > 1").groupBy("members", "size", "blocks").agg(F.min("region").alias("region"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    cells = near.join(found, "region").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-    return cells.groupBy("node").agg(F.collect_set(cell).alias("cells"))
+    found = found.where("size > 1").groupBy("members", "size", "first", "blocks").agg(F.min("region").alias("region"))
+    return settled(shared.join(found, "region").select("node", "region", F.pmod(F.xxhash64("node"), "blocks").alias("own"), "blocks", "first"))
+
+
+def compared(texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(region, a, b)``: the links within each cell of ``(node, region, i, j)``."""
+    wanted = cells.groupBy("node").agg(F.collect_set(F.struct("region", "i", "j")).alias("cells"))
+    sets = texts.join(wanted, texts.doc_id == wanted.node).select("doc_id", "text", "cells")
+    sets = sets.mapInArrow(shingle_sets, "node long, found binary, cells array<struct<region: long, i: long, j: long>>")
+    return settled(sets.select("node", "found", F.explode("cells").alias("cell")).select("node", "found", "cell.*").groupBy("region", "i", "j").applyInArrow(links_in_cell, "region long, a long, b long"))
+
+
+def links(texts: DataFrame, near: DataFrame) -> DataFrame:
+    """Links that connect all similar documents of each region.
+
+    Each block is first compared within itself and with the region's first document.  In a large group of
+    near copies this reaches nearly all, and those reached need no links among each other.  Only documents
+    that it did not reach are compared with the other blocks.
+    """
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = near.select("node", "region", F.col("own").alias("i"), F.col("own").alias("j"))
+    first = near.where("node = first and blocks > 1").select("node", "region", F.explode(every).alias("i")).withColumn("j", F.col("i"))
+    found = compared(texts, own.union(first))
+    large = near.where("blocks > 1 and node <> first")
+    reached = found.select("region", F.col("a").alias("node"), F.col("b").alias("first"))
+    rest = settled(large.join(reached, ["region", "node", "first"], "left_anti"))
+    if rest.isEmpty():
+        return found
+    asked = rest.select("node", "region", F.col("own").alias("i"), F.explode(every).alias("j"))
+    blocks = rest.groupBy("region").agg(F.collect_set("own").alias("asking"))
+    others = large.join(blocks, "region").select("node", "region", F.explode("asking").alias("i"), F.col("own").alias("j"))
+    return found.union(compared(texts, asked.union(others).where("i <> j")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -141,12 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "short", "long")).alias("x"))
     classes = classes.select("same", F.col("x.doc_id").alias("node"), "x.n_shingles", "x.short", "x.long")
-    wanted = regions(classes)
-    compared = texts.join(wanted, texts.doc_id == wanted.node).select("doc_id", "text", "cells")
-    compared = compared.mapInArrow(shingle_sets, "node long, found binary, cells array<long>")
-    compared = compared.select("node", "found", F.explode("cells").alias("cell"))
-    links = compared.groupBy("cell").applyInArrow(links_in_cell, "a long, b long")
-    groups = components(links)
+    groups = components(links(texts, regions(classes)).select("a", "b"))
     named = classes.select("same", "node").join(groups, "node", "left")
     named = named.select("same", F.coalesce("component", "node").alias("component"))
     judged = signed.select("doc_id", "n_shingles", "same").join(named, "same", "left")

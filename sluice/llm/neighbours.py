@@ -4,12 +4,15 @@ Equal vectors are one entry that keeps its smallest keys, as no query can need m
 them.  One more dimension makes the largest inner product the smallest distance.
 
 The index is fitted on a bounded sample: halving it at the median again and again gives
-lists of equal size.  A vector near a border goes to every list about as near as its own.
-How many of its nearest lists a query must read depends on the number of lists and on how
-the vectors lie, so it is measured: some queries are first compared with every vector, and
-all then read as many lists as hold nearly all neighbours of these.  Long lists are searched
-in parts.  Every vector is indexed and every score is the exact inner product in double
-precision.
+lists of equal size.  Their centres form a graph in memory, in which each knows the centres
+around it.  A search walks from centre to centre towards a vector, and then on to all whose
+distance is within a ratio of the nearest one's.  A vector near a border so goes to every
+list about as near as its own.
+
+A query reads the lists within a wider ratio.  How wide depends on how the vectors lie, so
+it is measured: some queries are first compared with every vector, and the ratio is the one
+that holds nearly all neighbours of these.  Long lists are searched in parts.  Every vector
+is indexed and every score is the exact inner product in double precision.
 
 Vectors that are null, zero or hold null or non-finite numbers take no part, nor do those
 without the usual number of dimensions.  Ties go to the smaller key; a repeated row is an
@@ -27,16 +30,18 @@ from pyspark.sql import functions as F
 
 from sluice.llm.common import settled, table
 
-SAMPLE = 20_000
-MAX_LISTS = 1024
+SAMPLE = 50_000
+MAX_LISTS = 4096
+#: Centres that each centre knows in the graph.
+AROUND = 24
 BORDER, REPLICAS = 1.1, 4
-#: Queries compared with every vector, and the share of their neighbours that the lists read must hold.
+#: Queries compared with every vector, and the share of their neighbours that the lists within the ratio must hold.
 TRIALS, FOUND = 256, 0.995
 PART = 20_000
 
 
 class Lists:
-    """Centres of balanced lists."""
+    """Centres of balanced lists, and the graph between them."""
 
     def __init__(self, sample: np.ndarray, depth: int) -> None:
         leaves, random = [sample], np.random.default_rng(3)
@@ -53,24 +58,44 @@ class Lists:
             leaves = halves
         self.centres = np.stack([leaf.mean(0) for leaf in leaves if len(leaf)])
 
-    def distances(self, points: np.ndarray) -> np.ndarray:
-        """Squared distances of each point from all centres."""
-        return np.maximum((points**2).sum(1)[:, None] - 2 * points @ self.centres.T + (self.centres**2).sum(1), 0)
-
-    def near(self, points: np.ndarray, most: int, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(point, list) numbers of the ``most`` nearest lists, or of those within ``ratio`` of the nearest distance."""
-        away = self.distances(points)
-        best = top(-away, most)
-        away = np.take_along_axis(away, best, 1)
-        rows, columns = np.nonzero(np.ones(best.shape, bool) if ratio is None else away <= ratio**2 * away.min(1, keepdims=True))
-        return rows, best[rows, columns]
+        self.graph = top(-self.distances(self.centres), AROUND + 1)
+        self.hubs = np.arange(0, len(self.centres), max(1, round(len(self.centres) ** 0.5)))
+
+    def distances(self, points: np.ndarray, only: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Squared distances of each point from all centres, or from ``only`` some."""
+        centres = self.centres[only]
+        return np.maximum((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1), 0)
+
+    def near(self, points: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(point, list) numbers of the lists within ``ratio`` of the nearest one's distance, or of the ``most`` nearest of these."""
+        away = np.full((len(points), len(self.centres)), np.inf)
+        rows, at = np.arange(len(points)), self.hubs[self.distances(points, self.hubs).argmin(1)]
+        away[rows, at] = ((points - self.centres[at]) ** 2).sum(1)
+        nearest = away[rows, at]
+        while len(rows):
+            new = np.zeros(away.shape, bool)
+            new[rows[:, None], self.graph[at]] = True
+            rows, at = np.nonzero(new & np.isinf(away))
+            for start in range(0, len(rows), 100_000):
+                part = slice(start, start + 100_000)
+                away[rows[part], at[part]] = ((points[rows[part]] - self.centres[at[part]]) ** 2).sum(1)
+            np.minimum.at(nearest, rows, away[rows, at])
+            on = away[rows, at] <= max(ratio, BORDER) ** 2 * nearest[rows]
+            rows, at = rows[on], at[on]
+        if most is not None and most < away.shape[1]:
+            kept = np.zeros(away.shape, bool)
+            np.put_along_axis(kept, top(-away, most), True, 1)
+            away[~kept] = np.inf
+        return np.nonzero(away <= ratio**2 * nearest[:, None])
 
 
 def top(scores: np.ndarray, most: int) -> np.ndarray:
-    """Columns of the ``most`` highest scores in each row, in no order."""
+    """Columns of the ``most`` highest scores in each row, in ascending order; ties go to the first columns."""
     if scores.shape[1] <= most:
         return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
-    return np.argpartition(-scores, most - 1, axis=1)[:, :most]
+    least = -np.partition(-scores, most - 1, axis=1)[:, most - 1 : most]
+    above, equal = scores > least, scores == least
+    return np.nonzero(above | equal & (equal.cumsum(1) <= most - above.sum(1, keepdims=True)))[1].reshape(len(scores), most)
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -85,37 +110,39 @@ def raised(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(1), 0))]
 
 
-def assign(lists: Lists, longest: float, reads: int | None = None) -> Callable:
-    """Add the numbers of the lists that hold a vector, or of the ``reads`` lists that it reads as a query."""
+def assign(lists: Lists, longest: float, ratio: float | None = None) -> Callable:
+    """Add the numbers of the lists that hold a vector, or of those within ``ratio`` that it reads as a query."""
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, 8192 // (reads or REPLICAS))
+        step = max(64, 1_000_000 // len(lists.centres))
         for batch in batches:
             for start in range(0, len(batch), step):
                 rows = batch.slice(start, step)
                 points = matrix(rows.column("vector"))
-                at, found = lists.near(np.c_[points / longest, np.zeros(len(points))], reads) if reads else lists.near(raised(points, longest), REPLICAS, BORDER)
-                yield rows.take(pa.array(at)).append_column("list", pa.array(found, pa.int64()))
+                at, found = lists.near(np.c_[points / longest, np.zeros(len(points))], ratio) if ratio else lists.near(raised(points, longest), BORDER, REPLICAS)
+                for part in range(0, len(at), 8192):
+                    yield rows.take(pa.array(at[part : part + 8192])).append_column("list", pa.array(found[part : part + 8192], pa.int64()))
 
     return added
 
 
 def places(lists: Lists, longest: float, queries: pa.Table, most: int) -> Callable:
-    """For the best ``most`` entries of each query: how many of its nearest lists it must read to find them."""
+    """For the best ``most`` entries of each query: the ratio within which it finds them."""
     points, keys = matrix(queries["vector"]), queries["entry"].to_numpy()
-    order = np.argsort(np.argsort(lists.distances(np.c_[points / longest, np.zeros(len(points))]), axis=1), axis=1) + 1
+    away = lists.distances(np.c_[points / longest, np.zeros(len(points))])
+    ratios = np.sqrt(away / away.min(1, keepdims=True))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score, place = np.zeros((len(points), 0)), np.zeros((len(points), 0), np.int64)
+        score, place = np.zeros((len(points), 0)), np.zeros((len(points), 0))
         for batch in batches:
             vectors = matrix(batch.column("vector"))
             scores = points @ vectors.T
             scores[keys[:, None] == batch.column("entry").to_numpy()] = -np.inf
             best = top(scores, most)
             chosen, at = np.unique(best, return_inverse=True)
-            rows, found = lists.near(raised(vectors[chosen], longest), REPLICAS, BORDER)
-            needed = np.full((len(points), len(chosen)), len(lists.centres))
-            np.minimum.at(needed.T, rows, order.T[found])
+            rows, found = lists.near(raised(vectors[chosen], longest), BORDER, REPLICAS)
+            needed = np.full((len(points), len(chosen)), np.inf)
+            np.minimum.at(needed.T, rows, ratios.T[found])
             score = np.hstack([score, np.take_along_axis(scores, best, 1)])
             place = np.hstack([place, np.take_along_axis(needed, at.reshape(best.shape), 1)])
             best = top(score, most)
@@ -126,33 +153,38 @@ def places(lists: Lists, longest: float, queries: pa.Table, most: int) -> Callab
     return placed
 
 
-def reach(entries: DataFrame, searched: DataFrame, lists: Lists, longest: float, most: int) -> int:
-    """How many lists a query must read so that the share ``FOUND`` of all neighbours is found, from a sample of queries."""
+def reach(entries: DataFrame, searched: DataFrame, lists: Lists, longest: float, most: int) -> float:
+    """Within which ratio a query must read lists to find the share ``FOUND`` of all neighbours, from a sample of queries."""
     trials = searched.orderBy(F.xxhash64("entry")).limit(TRIALS).toArrow()
     if not len(trials):
-        return 1
+        return BORDER
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
-    found = entries.select("entry", "vector").mapInArrow(places(lists, longest, trials, most), "query long, score double, place long")
+    found = entries.select("entry", "vector").mapInArrow(places(lists, longest, trials, most), "query long, score double, place double")
     found = found.where(F.col("score") > float("-inf")).withColumn("rank", rank).where(F.col("rank") <= most)
-    return int(np.ceil(found.agg(F.percentile("place", F.lit(FOUND))).first()[0] or 1))
+    return max(BORDER, found.agg(F.percentile("place", F.lit(FOUND))).first()[0] or 1) + 1e-9
 
 
 def search(most: int) -> Callable:
     def searched(entries: pa.Table, queries: pa.Table) -> pa.Table:
         """The best ``most`` entries of one list for each query that reads it."""
-        asked, wanted = [], []
+        entries, queries = entries.sort_by("entry"), queries.sort_by("entry")
+        asked, wanted, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(entries) and len(queries):
             vectors, points = matrix(entries["vector"]), matrix(queries["vector"])
             for start in range(0, len(points), 256):
                 scores = points[start : start + 256] @ vectors.T
-                best = top(scores, most)
-                asked.append(np.repeat(np.arange(start, start + len(scores)), best.shape[1]))
-                wanted.append(best.ravel())
-        else:
-            vectors = points = np.zeros((0, 1))
-        asked, wanted = (np.concatenate(x or [np.zeros(0, np.int64)]).astype(np.int64) for x in (asked, wanted))
-        score = np.einsum("ij,ij->i", points[asked], vectors[wanted])
-        return pa.table({"query": queries["entry"].take(pa.array(asked)), "entry": entries["entry"].take(pa.array(wanted)), "score": score})
+                # Products of whole matrices round differently by place, so all that may be among the best are measured alike.
+                least = np.take_along_axis(scores, top(scores, most), 1).min(1, keepdims=True)
+                rows, columns = np.nonzero(scores >= least - 1e-12 * np.abs(scores).max(1, keepdims=True))
+                exact = np.concatenate([np.einsum("ij,ij->i", points[start + rows[i : i + PART]], vectors[columns[i : i + PART]]) for i in range(0, len(rows), PART)])
+                order = np.lexsort((columns, -exact, rows))
+                place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+                order = order[place < most]
+                asked.append(start + rows[order])
+                wanted.append(columns[order])
+                found.append(exact[order])
+        asked, wanted = np.concatenate(asked), np.concatenate(wanted)
+        return pa.table({"query": queries["entry"].take(pa.array(asked)), "entry": entries["entry"].take(pa.array(wanted)), "score": np.concatenate(found)})
 
     return searched
 
@@ -182,14 +214,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
 
     asked = settled(asking.join(entries.select("vector", "entry"), "vector").select("vec_id", "entry"))
     searched = asked.select("entry").distinct().join(entries, "entry").select("entry", "vector")
-    reads = reach(entries, searched, lists, longest, most)
+    ratio = reach(entries, searched, lists, longest, most)
     shape = "entry long, vector array<double>, list long"
     held = settled(entries.select("entry", "vector").mapInArrow(assign(lists, longest), shape))
     sizes = {r.list: r.n for r in held.groupBy("list").agg(F.count("*").alias("n")).collect()}
     parts = F.array(*(F.lit(-(-sizes.get(i, 1) // PART)) for i in range(len(lists.centres))))[F.col("list").cast("int")]
     each = F.explode(F.sequence(F.lit(0), parts - 1))
     held = held.withColumn("part", F.pmod(F.xxhash64("entry"), parts)).withColumn("turn", each)
-    read = searched.mapInArrow(assign(lists, longest, reads), shape).withColumn("turn", F.pmod(F.xxhash64("entry"), parts)).withColumn("part", each)
+    read = searched.mapInArrow(assign(lists, longest, ratio), shape).withColumn("turn", F.pmod(F.xxhash64("entry"), parts)).withColumn("part", each)
     # Both sides are dealt out by the keys' hashes, which depend on their types.
     cell = [F.col(name).cast("long").alias(name) for name in ("list", "part", "turn")]
     found = held.groupBy(*cell).cogroup(read.groupBy(*cell)).applyInArrow(search(most + 1), "query long, entry long, score double")

@@ -35,7 +35,9 @@ END_ID = 0
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long, ids array<int>"
+#: Two bytes hold ids below this number if they are shifted by half of it.
+SMALL = 1 << 16
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long, ids array<{}>"
 
 
 def byte_encoding(path: str) -> tiktoken.Encoding:
@@ -46,22 +48,27 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
 
 
 def pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
-    """Tokenise each text, add the end token and cut it into windows; ``nth`` counts a partition's pieces of one length."""
+    """Tokenise each text, add the end token and cut it into windows; ``nth`` counts a partition's pieces of one length.
+
+    Ids are kept in two bytes, less half of ``SMALL``, if the vocabulary allows it.
+    """
+    small = byte_encoding(tokenizer).max_token_value < SMALL
+    less, kind, width = (SMALL // 2, np.int16, pa.int16()) if small else (0, np.int32, pa.int32())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, seen, part = byte_encoding(tokenizer), Counter(), TaskContext.get().partitionId()
-        schema = pa.schema([(name, pa.int64()) for name in PIECE.replace(" long", "").split(", ")[:-1]] + [("ids", pa.list_(pa.int32()))])
+        schema = pa.schema([(name, pa.int64()) for name in PIECE.replace(" long", "").split(", ")[:-1]] + [("ids", pa.list_(width))])
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 for start in range(0, len(ids), WINDOW):
                     piece = ids[start : start + WINDOW]
-                    rows.append((key, start, len(piece), zlib.crc32(piece), len(ids), part, seen[len(piece)], piece.astype(np.int32) if keep_ids else None))
+                    rows.append((key, start, len(piece), zlib.crc32(piece), len(ids), part, seen[len(piece)], (piece.astype(np.int64) - less).astype(kind) if keep_ids else None))
                     seen[len(piece)] += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else [pa.array([], f.type) for f in schema], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE.format("short" if small else "int"))
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -124,7 +131,9 @@ def pack(cut: DataFrame) -> DataFrame:
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     ranked = cut.join(counted.select("length", "part", earlier.alias("earlier")), ["length", "part"])
     placed = ranked.withColumn("place", place("length", F.col("earlier") + F.col("nth")))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.*", "ids")
+    less = SMALL // 2 if dict(cut.dtypes)["ids"] == "array<smallint>" else 0
+    ids = F.transform("ids", lambda x: x.cast("int") + less).alias("ids")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.*", ids)
 
 
 def windows(packed: DataFrame) -> DataFrame:

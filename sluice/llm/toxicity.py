@@ -159,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
     chosen = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(keys), "doc_id").select("text", half, "toxic")
     counted = chosen.mapInArrow(count_grams, "gram long, " + ", ".join(f"{c} long" for c in COUNTS))
-    counted = counted.groupBy("gram").agg(*(F.sum(c).alias(c) for c in COUNTS)).where(" + ".join(COUNTS) + " > 1").toArrow().sort_by("gram")
+    counted = counted.groupBy("gram").agg(*(F.sum(c).cast("int").alias(c) for c in COUNTS)).toArrow().sort_by("gram")
     gram, counts = counted["gram"].to_numpy(), np.stack([counted[c].to_numpy() for c in COUNTS], 1)
     if not len(gram) or not (counts.sum(0)[::2].any() and counts.sum(0)[1::2].any()):
         return lambda text: F.lit(0.0)

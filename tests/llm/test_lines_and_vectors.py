@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import clusters, repeated_lines, whitening
+from sluice.llm import clusters, near_duplicates, neighbours, repeated_lines, whitening
 
 VECTORS = "vec_id long, embedding array<float>, cluster string, point int"
 
@@ -121,3 +121,30 @@ def test_empty_tables_and_equal_vectors(spark):
     assert repeated_lines.without_repeated_lines(docs).isEmpty()
     assert clusters.clusters(none).isEmpty() and whitening.whitened(none).isEmpty() and whitening.whitened(same).isEmpty()
     assert [r.distance for r in clusters.clusters(same, width=2).collect()] == [0, 0, 0]
+
+
+def test_crowded_regions_lose_no_links(spark, monkeypatch):
+    """Chains of near copies in one crowded region, most of them out of reach of the first document."""
+    monkeypatch.setattr(near_duplicates, "CROWDED", 12)
+    words, texts = [f"w{i}" for i in range(300)], []
+    for step in range(60):
+        texts += [" ".join([f"n{i}" for i in range(2 * step)] + words[2 * step :])] * (1 + step % 2)
+    texts += [" ".join(words[:-1] + [f"end{i}"]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = near_duplicates.near_duplicates(docs).collect()
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_equal_scores_go_to_the_smaller_key(spark):
+    rows = [(i, [0.5] + [float(i == j) for j in range(60)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(6)
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+    for query in (0, 20, 40):
+        assert [r.vec_id for r in found.where(F.col("query_id") == query).orderBy("rank").collect()] == [i for i in range(21) if i != query][:20]
