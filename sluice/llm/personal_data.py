@@ -192,7 +192,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     strict = docs.withColumn("strict", F.struct(*(strict_spans(text, kind).alias(kind) for kind in STRICT)))
     base = F.concat(*(F.col("strict")[kind] for kind in STRICT))
-    apart = lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    # A longer span that holds a strict one stays, as the rest of it may be secret too.
+    apart = lambda x: ~F.exists(base, lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
     added = [F.filter(spans, apart).alias(kind) for kind, spans in extra(text).items()]
     return strict.withColumn("spans", F.struct("strict.*", *added)).drop("strict")
 
