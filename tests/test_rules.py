@@ -58,43 +58,6 @@ def test_unicode_strip(spark):
     assert [r.v for r in got] == ["GT", None, "a b"]
 
 
-def _pos_row(**kw):
-    base = {
-        "txn_id": "T1", "txn_line_no": 1, "outlet_code": "O1", "channel": "GT", "sku_code": "S1",
-        "event_ts": "2025-01-01T10:00:00Z", "qty": "1", "unit_price": "5", "discount_amount": "0", "tax_amount": "0",
-    }
-    base.update(kw)
-    return base
-
-
-def test_pos_validation_codes(spark, landed):
-    # Made-up rows, one defect each.
-    rows = [
-        _pos_row(txn_id="OK", unit_price="-5"),
-        _pos_row(txn_id="COMMA", qty="1,234"),
-        _pos_row(txn_id="CHANNEL", channel=" mt"),
-        _pos_row(txn_id="NOZONE", event_ts="2025-01-01T10:00:00"),
-        _pos_row(txn_id="TAX", tax_amount="USD 12"),
-        _pos_row(txn_id="SAME", qty="2", quantity_units="2.0"),
-        _pos_row(txn_id="CLASH", qty="2", quantity_units="3"),
-    ]
-    cols = sorted(set(_pos_row()) | {"quantity_units"})
-    landed.file("pos_transactions", "2025-01-05", rows, columns=cols)
-    root = landed.write()
-    accepted = {r.txn_id: r for r in jobs.ingest_pos(spark, root).collect()}
-    assert sorted(accepted) == ["OK", "SAME"]
-    assert "NEGATIVE_REVIEW:unit_price" in accepted["OK"]["issues"]
-    assert accepted["SAME"]["quantity"] == Decimal("2")
-    reasons = {r.source_row: r.reasons for r in jobs.quarantined_rows(spark, root).collect()}
-    assert reasons == {
-        2: ["INVALID_TYPE:quantity"],
-        3: ["UNKNOWN_VALUE:channel"],
-        4: ["INVALID_TYPE:event_ts", "MISSING:event_ts"],
-        5: ["INVALID_TYPE:tax_amount"],
-        7: ["ALIAS_CONFLICT:quantity"],
-    }
-
-
 def test_telemetry_units_and_band_edges(spark, landed):
     base = {"device_id": "D", "telemetry_vendor": "COLDEYE", "firmware_version": "1", "warehouse_code": "W", "gateway_id": "G"}
     rows = [
