@@ -110,8 +110,8 @@ def _field_stage(contract: FeedContract, df: DataFrame, names: dict) -> tuple[Da
     return materialize(df.selectExpr("*", *exprs)), out
 
 
-def validate_feed(contract: FeedContract, df: DataFrame, file_cols: str, raw: list[str]) -> DataFrame:
-    """Typed fields, ``issues`` (warnings), ``__errors``, ``payload_hash`` and the quarantine payload.
+def validate_feed(contract: FeedContract, df: DataFrame, file_cols: str, raw: list[str], payload: bool = True) -> DataFrame:
+    """Typed fields, ``issues`` (warnings), ``__errors``, ``payload_hash`` and, with ``payload``, the quarantine payload.
 
     ``df`` is the landed table joined to the file listing; ``file_cols`` is the
     SQL expression of the file's physical column list and ``raw`` the landed
@@ -162,18 +162,16 @@ def validate_feed(contract: FeedContract, df: DataFrame, file_cols: str, raw: li
             f"{payload_hash(raw, '__cols')} as payload_hash",
             f"{_sorted_codes(errors)} as {ERRORS}",
             FILE_OK,
-            *[f"{name(c)} as {name('__raw_' + c)}" for c in raw],
+            *[f"{name(c)} as {name('__raw_' + c)}" for c in raw if payload],
             "__cols",
         )
     )
-    # Quarantine payloads are written only for rows with errors.
-    payload = payload_json(["__raw_" + c for c in raw], "__cols", keys=raw)
-    return coded.selectExpr(
-        *[name(c) for c in contract_columns(contract)],
-        ERRORS,
-        FILE_OK,
-        f"case when size({ERRORS}) > 0 then {payload} end as {PAYLOAD}",
-    )
+    columns = [*[name(c) for c in contract_columns(contract)], ERRORS, FILE_OK]
+    if payload:
+        # Only rows with errors have one.
+        text = payload_json(["__raw_" + c for c in raw], "__cols", keys=raw)
+        columns.append(f"case when size({ERRORS}) > 0 then {text} end as {PAYLOAD}")
+    return coded.selectExpr(*columns)
 
 
 def schema_version_sql(contract: FeedContract, partition_value: str) -> str:
@@ -186,17 +184,17 @@ def schema_version_sql(contract: FeedContract, partition_value: str) -> str:
     return f"(case {cases} end)"
 
 
-def validated_rows(tables: Tables, contract: FeedContract, where: Column | None = None) -> DataFrame:
+def validated_rows(tables: Tables, contract: FeedContract, where: Column | None = None, payload: bool = True) -> DataFrame:
     """Every landed row of a feed, validated, with ``__file_ok`` from the file inventory.
 
-    ``where`` restricts the landed rows before validation (for instance to a
-    batch of partitions), so the predicate reaches the scan.
+    ``where`` restricts the landed rows before validation to some partitions, so the predicate reaches
+    the scan.  Without ``payload`` the rows can be accepted and counted, but not quarantined.
     """
     landed = tables.feed(contract)
     if where is not None:
         landed = landed.filter(where)
     landed = tables.spread(landed)
-    inv = file_inventory(tables, contract).select(
+    inv = file_inventory(tables, contract, where).select(
         F.col("file_path").alias("__file"),
         F.col("columns").alias("__columns"),
         (F.col("status") == F.lit(OK)).alias(FILE_OK),
@@ -204,7 +202,7 @@ def validated_rows(tables: Tables, contract: FeedContract, where: Column | None
     inv = broadcast_if(inv, tables.file_counts().get(contract.feed, 0))
     joined = landed.join(inv, landed[LANDING_FILE] == inv["__file"], "left")
     file_cols = "coalesce(__columns, cast(array() as array<string>))"
-    return validate_feed(contract, joined, file_cols, raw_columns(contract, landed))
+    return validate_feed(contract, joined, file_cols, raw_columns(contract, landed), payload)
 
 
 def contract_columns(contract: FeedContract) -> list[str]:

@@ -118,7 +118,7 @@ def run_build(spark: SparkSession, data_dir: str, out: str | None = None, ingest
 
 
 def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_only: bool) -> str:
-    m = Model(spark, data_dir)
+    m = Model(spark, data_dir, payload=True)
     run_dir = f"{out}/runs/{run_id}"
     t = m.tables
     # Raw tables, quarantine and file audit.

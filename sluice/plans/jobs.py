@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import cdc, dedup, excursions, kpis, quality, restatement
 from sluice.operators.contracts import FEEDS, ORDERS, OUTLETS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
-from sluice.operators.validate import contract_columns
+from sluice.operators.validate import accepted_rows, contract_columns, validated_rows
 from sluice.plans.model import OUTLET_ATTRIBUTES, Model
 from sluice.session import ensure_settings
 from sluice.sources.files import schema_drift
@@ -32,11 +32,17 @@ def _staged_columns(c: FeedContract) -> list[str]:
 
 
 def _ingest(c: FeedContract):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return model(spark, data_dir, share=False).accepted(c)
+    def job(spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        if first is None and last is None:
+            return model(spark, data_dir, share=False).accepted(c)
+        landed = F.col(c.partition).between(first or dt.date.min, last or dt.date.max)
+        return accepted_rows(validated_rows(model(spark, data_dir).tables, c, landed, payload=False), c)
 
     job.__name__ = f"ingest_{c.name}"
-    job.__doc__ = f"Accepted, typed {c.feed} rows with provenance, schema version, warnings and payload hash."
+    job.__doc__ = f"""Accepted, typed {c.feed} rows with provenance, schema version, warnings and payload hash.
+
+    ``first`` and ``last`` read only partitions between these dates.
+    """
     return job
 
 

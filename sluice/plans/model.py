@@ -38,10 +38,12 @@ OUTLET_ATTRIBUTES = (
 class Model:
     """Lazy stages over the tables stored in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, share: bool = True):
+    def __init__(self, spark: SparkSession, root: str, share: bool = True, payload: bool = False):
+        """``payload`` keeps the payloads of bad rows with the others, for those who read both."""
         self.spark = spark
         self.tables = Tables(spark, root)
         self.share = share
+        self.payload = payload
         self._cache: dict = {}
 
     def _memo(self, key, build):
@@ -65,13 +67,13 @@ class Model:
     # Validation and audit -------------------------------------------------
 
     def validated(self, c: FeedContract) -> DataFrame:
-        return self._shared(("validated", c.feed), lambda: validated_rows(self.tables, c))
+        return self._shared(("validated", c.feed), lambda: validated_rows(self.tables, c, payload=self.payload))
 
     def accepted(self, c: FeedContract) -> DataFrame:
         return self._memo(("accepted", c.feed), lambda: accepted_rows(self.validated(c), c))
 
     def quarantined(self, c: FeedContract) -> DataFrame:
-        return self._memo(("quarantined", c.feed), lambda: quarantined_rows(self.validated(c), c))
+        return self._memo(("quarantined", c.feed), lambda: quarantined_rows(self.validated(c) if self.payload else validated_rows(self.tables, c), c))
 
     def file_audit(self, c: FeedContract) -> DataFrame:
         """One row per landed file of a feed."""

@@ -84,16 +84,17 @@ def file_columns(tables: Tables, contract: FeedContract) -> DataFrame:
     )
 
 
-def file_inventory(tables: Tables, contract: FeedContract) -> DataFrame:
+def file_inventory(tables: Tables, contract: FeedContract, where: Column | None = None) -> DataFrame:
     """``file_columns`` plus the feed table's row count per file and the file status.
 
     A file is rejected whole when it is unreadable (no footer), when the table
     holds a different number of rows than its footer claims (damage), or when
-    it lacks a required column.
+    it lacks a required column.  ``where`` restricts the count to some partitions;
+    the status of files in others then means nothing.
     """
+    rows = tables.feed(contract) if where is None else tables.feed(contract).filter(where)
     counts = (
-        tables.feed(contract)
-        .groupBy(F.col(LANDING_FILE).alias("file_path"))
+        rows.groupBy(F.col(LANDING_FILE).alias("file_path"))
         .agg(F.count(F.lit(1)).alias("table_rows"))
     )
     return judged(file_columns(tables, contract).join(counts, "file_path", "left"))

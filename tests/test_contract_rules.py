@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from sluice.operators.contracts import FEEDS
 from sluice.plans import jobs
 from tests.conftest import FEED_TABLES
@@ -79,3 +82,14 @@ def test_damaged_and_unreadable_files_are_rejected_whole(spark, landed):
     audit = {r.source_file.rsplit("/", 1)[1]: (r.status == "OK", r.observed_rows) for r in jobs.file_audit(spark, root).collect()}
     assert audit == {"good.parquet": (True, 1), "cut.parquet": (False, 0), "empty.parquet": (False, 0), "narrow.parquet": (False, 0)}
     assert jobs.ingest_wms(spark, root).count() == 1
+
+
+def test_one_day_is_read_alone(spark, test_data_dir):
+    """The date reaches the scans of both the rows and their count, and no payload is carried along."""
+    data, day = f"{test_data_dir}/sf0.001", dt.date(2026, 1, 15)
+    found = jobs.ingest_pos(spark, data, day, day)
+    plan = found._jdf.queryExecution().toString()
+    scans = [line for line in plan.split("== Physical Plan ==")[1].splitlines() if "pos_lines" in line and "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(ingest_date,2026-01-15)" in line for line in scans) and "__raw_" not in plan
+    whole = jobs.ingest_pos(spark, data).where(F.col("ingest_date") == day)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect())) != []
