@@ -58,12 +58,6 @@ def staged_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _keep(df, winners)
 
 
-def drop_key_conflicts(deduped: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """After ``dedup_exact``: drop every row of a key that still has more than one row."""
-    conflicted = deduped.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-    return deduped.join(conflicted, list(keys), "left_anti")
-
-
 def key_text(df: DataFrame, keys: Sequence[str]) -> F.Column:
     """Key parts joined by '|': text as is, integers in decimal, instants as UTC text.
 

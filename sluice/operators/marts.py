@@ -152,7 +152,7 @@ def gateway_gaps(readings: DataFrame, calendar: DataFrame, completeness: DataFra
     days = days.join(cal, "missing_date", "left_semi")
     silent = days.join(activity.withColumnRenamed("reading_date", "missing_date"), ["gateway_id", "missing_date"], "left_anti")
     complete = completeness.filter((F.col("feed") == "reefer_telemetry") & (F.col("completeness_status") == "COMPLETE")).select(
-        F.to_date(F.substring_index("partition", "=", -1)).alias("missing_date"), F.lit(True).alias("__complete")
+        F.substring_index("partition", "=", -1).try_cast("date").alias("missing_date"), F.lit(True).alias("__complete")
     )
     return silent.join(complete, "missing_date", "left").select(
         "gateway_id",

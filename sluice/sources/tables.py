@@ -69,18 +69,13 @@ def broadcast_if(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if rows <= limit else df
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, sized_by: DataFrame | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the row count is within ``limit``.
 
-    Without ``sized_by`` the frame is persisted and counted, so the check and
-    the later join share one computation (lost cache blocks are recomputed from
-    lineage).  ``sized_by`` is a cheaper frame with at least as many rows, such
-    as the landed table an aggregate is built from.  Beyond the limit the join
-    stays a shuffle join, where adaptive execution can split skewed partitions.
+    The frame is persisted and counted, so the check and the later join share
+    one computation (lost cache blocks are recomputed from lineage).  Beyond
+    the limit the join stays a shuffle join, where adaptive execution can split
+    skewed partitions.
     """
-    if sized_by is None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = df.count()
-    else:
-        rows = sized_by.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(df) if df.count() <= limit else df
