@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sluice.operators import cdc, dedup, facts, marts, quality
+from sluice.operators import cdc, dedup, facts, marts, quality, reach
 from sluice.operators.contracts import FEEDS, OUTLETS, ORDERS, POS, PRODUCTS, TELEMETRY, WMS
 from sluice.plans.model import OUTLET_ATTRIBUTES, Model
 from sluice.session import ensure_settings, output_root
+from sluice.sources.landing import land_folder
 
 RUN_SCHEMA = "run_id bigint, started_at timestamp, finished_at timestamp, status string, data_path string"
 #: Tables written at the same time; Spark shares its tasks among them.
@@ -117,17 +118,43 @@ def run_build(spark: SparkSession, data_dir: str, out: str | None = None, ingest
     return latest_runs(spark, out).filter(F.col("run_id") == run_id)
 
 
-def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_only: bool) -> str:
-    m = Model(spark, data_dir, payload=True)
-    run_dir = f"{out}/runs/{run_id}"
-    t = m.tables
-    # Raw tables, quarantine and file audit.
+def _load(m: Model, out: str, run_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write raw tables, quarantine and file audit; returns the raw tables and the accepted rows of each feed."""
     with ThreadPoolExecutor(WRITERS) as pool:
         list(pool.map(m.validated, FEEDS.values()))
     for name, rows in (("quarantine", m.all_quarantined()), ("files", m.all_audits())):
         rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{out}/audit/{name}")
-    raw = _publish(spark, f"{run_dir}/raw", {c.name: partial(m.accepted, c) for c in FEEDS.values()}, {c.name: c.partition for c in FEEDS.values()})
-    counts = _union([raw[c.name].agg(F.count("*").alias("accepted_rows")).select(F.lit(c.feed).alias("feed"), "accepted_rows") for c in FEEDS.values()])
+    raw = _publish(m.spark, f"{out}/runs/{run_id}/raw", {c.name: partial(m.accepted, c) for c in FEEDS.values()}, {c.name: c.partition for c in FEEDS.values()})
+    return raw, _union([raw[c.name].agg(F.count("*").alias("accepted_rows")).select(F.lit(c.feed).alias("feed"), "accepted_rows") for c in FEEDS.values()])
+
+
+def ingest_folder(spark: SparkSession, folder: str, out: str | None = None) -> int:
+    """Load and audit the feed files below ``folder``; returns the run's id.
+
+    The run is recorded as INGESTED, or as FAILED if a feed has no file or no accepted row.
+    """
+    spark = ensure_settings(spark)
+    out = (out or output_root(spark)).rstrip("/")
+    run_id, started = next_run_id(spark, out), dt.datetime.now(dt.timezone.utc)
+    _record(spark, out, run_id, started, RUNNING, folder, None)
+    landed = f"{out}/runs/{run_id}/landed"
+    land_folder(spark, folder, landed)
+    _, counts = _load(Model(spark, landed, payload=True), out, run_id)
+    status = INGESTED if counts.where("accepted_rows = 0").isEmpty() else FAILED
+    _record(spark, out, run_id, started, status, folder, dt.datetime.now(dt.timezone.utc))
+    return run_id
+
+
+def file_audit(spark: SparkSession, out: str, run_id: int) -> DataFrame:
+    """The audited files of one run."""
+    return spark.read.parquet(f"{out.rstrip('/')}/audit/files").filter(F.col("run_id") == run_id).drop("run_id")
+
+
+def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_only: bool) -> str:
+    m = Model(spark, data_dir, payload=True)
+    run_dir = f"{out}/runs/{run_id}"
+    t = m.tables
+    raw, counts = _load(m, out, run_id)
     checks = quality.reference_integrity(t["uom_factors"], t["warehouses"], t["fiscal_days"], t["manifest_files"], counts)
     if not checks.isEmpty():
         return FAILED
@@ -152,9 +179,10 @@ def _build(spark: SparkSession, data_dir: str, out: str, run_id: int, ingest_onl
 
     # Marts.
     sales, readings = done["sales_lines"], done["telemetry_readings"]
-    audit = spark.read.parquet(f"{out}/audit/files").filter(F.col("run_id") == run_id).drop("run_id")
+    audit = file_audit(spark, out, run_id)
     done |= _publish(spark, run_dir, {
         "sales_daily": lambda: marts.sales_daily(sales),
+        "daily_reach": lambda: reach.daily_reach(sales),
         "cold_chain_daily": lambda: marts.cold_chain_daily(readings),
         "warehouse_cycles": lambda: marts.warehouse_cycles(done["scan_events_localized"]),
         "feed_completeness": lambda: marts.feed_completeness(audit, t["manifest_files"], t["fiscal_days"]),
@@ -195,7 +223,7 @@ class Published:
 
     def audit(self) -> DataFrame:
         """The file audit of the served run."""
-        return self.spark.read.parquet(f"{self.out}/audit/files").filter(F.col("run_id") == self.run_id).drop("run_id")
+        return file_audit(self.spark, self.out, self.run_id)
 
 
 # Runnable jobs -------------------------------------------------------------------------

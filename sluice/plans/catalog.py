@@ -20,39 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import excursions, kpis, quality
+from sluice.operators import excursions, kpis, orders, quality, reach
 from sluice.plans import build
 from sluice.session import ensure_settings, output_root
 from sluice.sources.tables import Tables
 
 
-@dataclass(frozen=True)
-class Metric:
-    metric_id: str
-    supported: bool = True
-    limitation: str = ""
-
-
 # The catalogue of metrics.
-CATALOGUE = {
-    m.metric_id: m
-    for m in (
-        Metric("sales"),
-        Metric("fiscal_sales"),
-        Metric("units"),
-        Metric("finance"),
-        Metric("cold"),
-        Metric("cycles"),
-        Metric("outlets"),
-        Metric("orders"),
-        Metric("completeness"),
-        Metric("gateway"),
-        Metric("anomalies"),
-        Metric("trace"),
-        Metric("trips"),
-        Metric("service", False, "requested dates are not yet compared with deliveries"),
-    )
-}
+CATALOGUE = ("sales", "fiscal_sales", "units", "finance", "cold", "cycles", "outlets", "orders", "completeness", "gateway", "anomalies", "trace", "trips", "service")
 
 
 @dataclass(frozen=True)
@@ -76,9 +51,6 @@ def run_metric(metric_id: str, t, p: Parameters) -> DataFrame:
     """The KPI DataFrame of one metric over a table source ``t`` (published run or model)."""
     if metric_id not in CATALOGUE:
         raise ValueError(f"unknown catalogue metric: {metric_id!r}")
-    metric = CATALOGUE[metric_id]
-    if not metric.supported:
-        raise ValueError(f"metric {metric_id!r} is not supported: {metric.limitation}")
     calendar = t["fiscal_days"]
     return {
         "sales": lambda: kpis.kpi_sales(t["sales_daily"], t["sales_lines"], p.start, p.end, p.channel, p.warehouse),
@@ -96,11 +68,15 @@ def run_metric(metric_id: str, t, p: Parameters) -> DataFrame:
         "trips": lambda: excursions.carrier_trip_excursions(
             t["telemetry_readings"], t["reefer_trips"].where(F.to_date("departed_at").between(p.start, p.end)), t["carrier_master"]
         ),
+        "service": lambda: orders.order_service_level(
+            t["current_orders"].where(F.col("requested_delivery_date").between(p.start, p.end) & (F.lit(p.warehouse == "") | (F.col("warehouse_code") == p.warehouse))),
+            t["order_deliveries"],
+        ),
     }[metric_id]()
 
 
 #: Tables that builds read but do not publish.
-INPUTS = ("fiscal_days", "reefer_trips", "carrier_master")
+INPUTS = ("fiscal_days", "reefer_trips", "carrier_master", "order_deliveries")
 
 
 class PublishedTables:
@@ -152,6 +128,18 @@ kpi_trace = _kpi("trace", "Every line of one transaction, with its source file a
 carrier_trip_excursions = _kpi("trips", "Share of observed chilled trips that got too warm, by month and carrier.")
 
 
+def order_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of completed orders that were delivered by their requested date, whatever that date is."""
+    t = PublishedTables(spark, data_dir)
+    return orders.order_service_level(t["current_orders"], t["order_deliveries"])
+
+
+def rolling_reach(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Different baskets and outlets in the ``days`` days up to each date, from the build's daily sketches."""
+    t = PublishedTables(spark, data_dir)
+    return reach.rolling_reach(t["daily_reach"], t["fiscal_days"], days)
+
+
 def _flagged(rows: DataFrame, flag: DataFrame) -> DataFrame:
     return rows.crossJoin(F.broadcast(flag.select("truncated")))
 
@@ -188,7 +176,7 @@ def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the served build holds, as ``section, item`` rows, item being JSON.
 
     Sections: the build run, ingest summary, sales coverage, gateway gaps, completeness counts, deletions,
-    cycle statuses, cold-chain impact, sales totals, and one run per supported KPI with its full row count.
+    cycle statuses, cold-chain impact, sales totals, and one run per KPI with its full row count.
     """
     t = PublishedTables(spark, data_dir)
     sales, run = t["sales_lines"], t.published
@@ -208,8 +196,7 @@ def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     }
     p = t.whole_calendar()
-    for metric_id, metric in CATALOGUE.items():
-        if metric.supported:
-            sections[f"kpi:{metric_id}"] = run_metric(metric_id, t, p).agg(F.count("*").alias("row_count"))
+    for metric_id in CATALOGUE:
+        sections[f"kpi:{metric_id}"] = run_metric(metric_id, t, p).agg(F.count("*").alias("row_count"))
     frames = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*")).alias("item")) for name, df in sections.items()]
     return reduce(DataFrame.unionByName, frames)

@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import cdc, dedup, excursions, kpis, quality, restatement
+from sluice.operators import cdc, dedup, excursions, kpis, orders, quality, restatement
 from sluice.operators.contracts import FEEDS, ORDERS, OUTLETS, POS, PRODUCTS, TELEMETRY, WMS, FeedContract
 from sluice.operators.validate import accepted_rows, contract_columns, validated_rows
+from sluice.plans.build import own_folder
 from sluice.plans.model import OUTLET_ATTRIBUTES, Model
 from sluice.session import ensure_settings
 from sluice.sources.files import schema_drift
@@ -275,6 +276,22 @@ def warm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.warm_deliveries(m.readings(), m.tables["order_deliveries"], m.tables["reefer_trips"], m.current_orders())
 
 
+# Orders --------------------------------------------------------------------------------------
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order passed every step, and how far it got; the fact table is written and read back."""
+    m, table = model(spark, data_dir), f"{own_folder(spark, 'orders')}/order_fulfilment"
+    orders.order_fulfilment(m.current_orders(), m.staged(ORDERS), m.scans(), m.tables["order_deliveries"]).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def batch_recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlets that each batch went to, for a recall."""
+    m = model(spark, data_dir, share=False)
+    return orders.batch_recall_trace(m.scans(), m.current_orders(), m.tables["order_deliveries"])
+
+
 # Restatement --------------------------------------------------------------------------------
 
 

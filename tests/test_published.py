@@ -39,8 +39,8 @@ def test_first_use_builds_and_serves_every_kpi(served):
     assert {r.feed for r in rows(served, "completeness")} >= {"pos_transactions", "wms_scan_events"}
     assert len(rows(served, "finance")) == 1
     assert rows(served, "sales", channel="MT") == []
-    with pytest.raises(ValueError, match="not supported"):
-        rows(served, "service")
+    with pytest.raises(ValueError, match="unknown"):
+        rows(served, "stock")
 
 
 @pytest.mark.parametrize("status", [build.FAILED, build.RUNNING, build.INGESTED])
