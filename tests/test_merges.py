@@ -114,3 +114,9 @@ def test_restated_days(spark, landed):
     found = jobs.sales_restatement(spark, landed.write(), dt.date(2025, 11, 30)).collect()
     got = {(r.business_date.day, r.warehouse_code): (r.known_gross_sales_inr, r.current_gross_sales_inr, int(r.gross_change_inr), r.known_sales_lines, r.current_sales_lines) for r in found}
     assert got == {(2, "W1"): (20, None, -20, 1, 0), (3, "W1"): (20, 90, 70, 1, 2), (21, "W1"): (20, None, -20, 1, 0), (21, "W2"): (None, 20, 20, 0, 1)}
+
+
+def test_tables_without_dates_are_written_by_all_tasks(spark, tmp_path):
+    stored, rows = StoredTables(spark, str(tmp_path / "state")), spark.range(0, 400, 1, 4)
+    assert len(stored.replace("waiting", rows).inputFiles()) == 4
+    assert stored.replace("waiting", rows.where("id < 0")).isEmpty()
