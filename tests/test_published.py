@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -64,3 +65,16 @@ def test_a_feed_without_rows_fails_the_run(spark, served, landed):
     assert run.status == build.FAILED
     with pytest.raises(RuntimeError):
         catalog.PublishedTables(spark, landed.root, landed.root + "/published")
+
+
+def test_kpis_wait_for_a_build_that_is_under_way(spark, tmp_path):
+    out, run = str(tmp_path), 7
+    build._record(spark, out, run, NOW, build.RUNNING, "landed", None)
+    with pytest.raises(RuntimeError, match="unavailable"):
+        build.published_run(spark, out, "landed")
+    with ThreadPoolExecutor(1) as pool, build._alive(spark, out, run):
+        served = pool.submit(build.published_run, spark, out, "landed")
+        with pytest.raises(TimeoutError):
+            served.result(3)
+        build._record(spark, out, run, NOW, build.SUCCESS, "landed", NOW)
+        assert served.result(60) == run
