@@ -56,6 +56,8 @@ def test_sales_follow_outlets_and_emptied_partitions(spark, landed, tmp_path):
     landed.file("pos_transactions", "2025-11-05", [sale("c", "2025-11-05"), sale("b", "2025-11-03", "6")])
     found, after = merged("2025-11-05")
     assert found == {("2025-11-02", "W1"): 1, ("2025-11-04", "W2"): 1, ("2025-11-05", "W2"): 1}
+    repeated, parts = merged("2025-11-05")
+    assert repeated == found and all(parts[table] == after[table] for table in ("raw_pos", "sales_lines", "sales_daily"))
     for table in ("sales_lines", "sales_daily"):
         assert after[table]["2025-11-02"] == before[table]["2025-11-02"] and after[table]["2025-11-04"] != before[table]["2025-11-04"]
     assert after["raw_pos"]["2025-11-04"] == before["raw_pos"]["2025-11-04"]
