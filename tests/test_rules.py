@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions import parsing
-from sluice.operators import dedup, facts, kpis, marts
+from sluice.operators import dedup, facts, kpis, marts, validate
 from sluice.plans import jobs
 
 
@@ -58,6 +58,13 @@ def test_unicode_strip(spark):
     assert [r.v for r in got] == ["GT", None, "a b"]
 
 
+def test_codes_are_sorted_without_a_function_call_for_each_pair(spark):
+    codes = validate._sorted_codes(["case when x > 1 then 'MISSING:b' end", "case when x > 0 then 'MISSING:a' end", "case when x > 1 then 'MISSING:a' end"])
+    found = spark.createDataFrame([(0,), (1,), (2,)], "x int").selectExpr("x", f"{codes} as codes")
+    assert {r.x: r.codes for r in found.collect()} == {0: [], 1: ["MISSING:a"], 2: ["MISSING:a", "MISSING:b"]}
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_telemetry_units_and_band_edges(spark, landed):
     base = {"device_id": "D", "telemetry_vendor": "COLDEYE", "firmware_version": "1", "warehouse_code": "W", "gateway_id": "G"}
     rows = [
