@@ -84,3 +84,4 @@ def test_tables_have_no_more_files_than_tasks(spark, tmp_path):
     days = spark.range(0, 400, 1, 4).selectExpr("id", "date_add(date'2025-01-01', cast(id % 100 as int)) as day")
     sales = build._publish(spark, str(tmp_path), {"sales": lambda: days}, {"sales": "day"})["sales"]
     assert len(sales.inputFiles()) == 4 and sales.count() == 400
+    assert all(".zstd." in file for file in sales.inputFiles())

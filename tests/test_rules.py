@@ -123,6 +123,13 @@ def test_staging_matches_brute_force(spark, seed):
     assert got == _brute_staged(rows, False)
 
 
+def test_staging_shuffles_rows_once(spark):
+    rows = spark.range(9).selectExpr("id % 4 as k", "'file' as landing_file", "id as landing_row", "string(id % 4) as payload_hash")
+    staged = dedup.staged_rows(rows, ["k"])
+    assert staged.columns == rows.columns and sorted(r.landing_row for r in staged.collect()) == [0, 1, 2, 3]
+    assert staged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_point_in_time_join_matches_brute_force(spark):
     rnd = random.Random(7)
     start = dt.datetime(2025, 1, 1)
