@@ -111,6 +111,29 @@ def from_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     return [None] * head["without_key"] + keys.tolist(), np.append(starts, len(ids)), ids
 
 
+class WordIds(dict):
+    """Ids of lower-case words as little-endian 32-bit numbers, found when a word is first asked for.
+
+    The tokenizer parts letters from punctuation and changes nothing about ASCII letters,
+    so these go straight to its model, which takes a fraction of the time.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(b".,;:!?%&*#$")
+        if letters.isalpha():
+            ids = np.array([t.id for t in self.model.tokenize(letters.decode())], "<u4").tobytes()
+            if letters != word:
+                ids += self[word[len(letters) :]]
+        else:
+            [coded] = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer that never joins what white space separates.
 
@@ -121,16 +144,12 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.known = WordIds(Tokenizer.from_file(path))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         if len(self.known) > 600_000:
             self.known.clear()
-        words = [(text or b"").lower().split() for text in texts]
-        new = list({w for found in words for w in found if w not in self.known})
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+        return [b"".join(map(self.known.__getitem__, (text or b"").lower().split())) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -114,6 +114,17 @@ def test_fullest_window_matches_brute_force():
         assert sum(k * n for k, n in found.items()) == max(t for t in totals if t <= 50)
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    encoder = token_files.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    whole = encoder.known.tokenizer
+    text = "It's 'so'. Don'T, don't... (yes). a.b,c;; 12.5%! e\u0301te\u0301, caf\u00e9## x<|endoftext|>. \u0130 $$ a= a=\u0338"
+    assert encoder.encode([text.encode(), None]) == [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b""]
+    # Plain words need no more than the model.
+    encoder.known.tokenizer = None
+    plain = prose(8, 50)
+    assert encoder.encode([plain.encode()]) == [np.array(whole.encode(plain, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
