@@ -80,6 +80,13 @@ def test_kpis_wait_for_a_build_that_is_under_way(spark, tmp_path):
         assert served.result(60) == run
 
 
+def test_builds_side_by_side_keep_each_others_records(spark, tmp_path):
+    out, runs = str(tmp_path), range(1, 41)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda run: build._record(spark, out, run, NOW, build.SUCCESS, "landed", NOW), runs))
+    assert sorted(r.run_id for r in build.read_runs(spark, out).collect()) == list(runs)
+
+
 def test_tables_have_no_more_files_than_tasks(spark, tmp_path):
     days = spark.range(0, 400, 1, 4).selectExpr("id", "date_add(date'2025-01-01', cast(id % 100 as int)) as day")
     sales = build._publish(spark, str(tmp_path), {"sales": lambda: days}, {"sales": "day"})["sales"]
