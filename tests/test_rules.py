@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.testing import assertDataFrameEqual
 
 from sluice.functions import parsing
 from sluice.operators import dedup, facts, kpis, marts, validate
@@ -130,6 +131,20 @@ def test_staging_shuffles_rows_once(spark):
     assert staged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
+@pytest.mark.parametrize("keys", [["k", "n"], []])
+def test_only_rows_of_repeated_keys_are_staged_together(spark, keys):
+    rows = spark.range(6000).selectExpr(
+        "if(id % 50 = 0, null, string(id % 5900)) as k", "id % 5900 % 7 as n", "string(id % 5950) as payload_hash", "'file' as landing_file", "id as landing_row"
+    )
+    marks = dedup.repeated_keys(rows, keys)
+    single, repeated = dedup.single_rows(rows, keys, marks), dedup.repeated_rows(rows, keys, marks)
+    assert "SortMergeJoin" not in single._jdf.queryExecution().sparkPlan().toString()
+    assert single.count() + repeated.count() == 6000 and repeated.count() < 400
+    assertDataFrameEqual(single.unionByName(dedup.staged_rows(repeated, keys)), dedup.staged_rows(rows, keys))
+    if not keys:
+        assertDataFrameEqual(single.unionByName(dedup.dedup_exact(repeated)), dedup.dedup_exact(rows).select(rows.columns))
+
+
 def test_point_in_time_join_matches_brute_force(spark):
     rnd = random.Random(7)
     start = dt.datetime(2025, 1, 1)
